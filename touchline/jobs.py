@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import cleaning, views
+from touchline.functions import dates
+from touchline.operators import approx, audits, cleaning, dimensions, league, matches, prediction, views
 from touchline.operators.cleaning import MANDATORY_COLUMNS
 from touchline.operators.matches import STORED_COLUMNS, TEAM_MATCH_COLUMNS
+from touchline.plans import incremental, warehouse
 from touchline.plans.pipeline import MatchPipeline
-from touchline.sources.feed import FEED_COLUMNS, LINE_ID, read_match_feed
+from touchline.sources import csv_upload
+from touchline.sources.feed import FEED_COLUMNS, LINE_ID, FeedTables, read_match_feed, read_table
 
 
 def _pipeline(spark: SparkSession, base_dir: str, **kw) -> MatchPipeline:
@@ -120,3 +123,280 @@ def team_mom_goals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def team_performance_tier(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.team_performance_tier(_pipeline(spark, base_dir).team_rows)
+
+
+# --- dimensions and keys ------------------------------------------------------
+
+def _early_cutoff():
+    import datetime as dt
+    return dt.datetime(2015, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def dim_team(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dimensions.dim_team(_pipeline(spark, base_dir).clean)
+
+
+def list_teams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The team dimension as stored: key and name."""
+    return dimensions.dim_team(_pipeline(spark, base_dir).stored)
+
+
+def dim_division(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _pipeline(spark, base_dir)
+    return dimensions.dim_division(p.clean, p.tables.league_register)
+
+
+def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dimensions.dim_date(_pipeline(spark, base_dir).clean)
+
+
+def assign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dimensions.assign_team_keys_by_batch(_pipeline(spark, base_dir).clean)
+
+
+def map_team_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _pipeline(spark, base_dir)
+    return (dimensions.map_team_keys(p.clean, dimensions.dim_team(p.stored))
+            .select(*LINE_ID, "home_team_key", "away_team_key"))
+
+
+def map_division_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _pipeline(spark, base_dir)
+    divisions = dimensions.dim_division(p.clean, p.tables.league_register)
+    return (dimensions.map_division_keys(p.clean, divisions)
+            .select(*LINE_ID, "division_key", "season_style"))
+
+
+def unmapped_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the whole feed checked against dimensions built from files before 2015."""
+    p = _pipeline(spark, base_dir)
+    early = p.clean.filter(F.col("delivered_at") < F.lit(_early_cutoff()))
+    return dimensions.unmapped_keys(p.clean, dimensions.dim_team(early),
+                                    dimensions.dim_division(early, p.tables.league_register))
+
+
+def date_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    clean = _pipeline(spark, base_dir).clean
+    return clean.select(*LINE_ID, "match_date", dates.date_key("match_date").alias("date_key"))
+
+
+def season_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _pipeline(spark, base_dir)
+    labelled = matches.with_season(p.clean, p.tables.league_register)
+    return labelled.select(*LINE_ID, "division_name", "match_date", "season_style", "season")
+
+
+def fact_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _pipeline(spark, base_dir)
+    return dimensions.fact_matches(p.stored, dimensions.dim_team(p.stored),
+                                   dimensions.dim_division(p.clean, p.tables.league_register))
+
+
+def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _pipeline(spark, base_dir)
+    teams = dimensions.dim_team(p.stored)
+    divisions = dimensions.dim_division(p.clean, p.tables.league_register)
+    fact = dimensions.fact_matches(p.stored, teams, divisions)
+    return dimensions.constraint_violations(teams, dimensions.dim_date(p.clean), divisions, fact)
+
+
+# --- audits -------------------------------------------------------------------
+
+def rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every rejected line with its reason to a new quarantine table and return it."""
+    p = _pipeline(spark, base_dir, with_row_uid=True)
+    out = warehouse.fresh_root(spark, "quarantine")
+    audits.rejected_rows(p.ordered_feed, p.as_of, p.repairs).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def conflicting_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.conflicting_duplicates(_pipeline(spark, base_dir).clean)
+
+
+def self_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.self_matches(_pipeline(spark, base_dir).stored)
+
+
+def score_consistency_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.score_consistency_audit(_pipeline(spark, base_dir).stored)
+
+
+def late_arriving_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.late_arriving_matches(_pipeline(spark, base_dir).stored)
+
+
+def feed_batch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _pipeline(spark, base_dir)
+    return audits.feed_batch_audit(p.ordered_feed, p.stored, p.as_of)
+
+
+# --- league reports -------------------------------------------------------------
+
+def coverage_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
+    return league.coverage_by_season(_pipeline(spark, base_dir).stored)
+
+
+def division_season_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return league.division_season_summary(_pipeline(spark, base_dir).stored)
+
+
+def season_standings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return league.season_standings(_pipeline(spark, base_dir).team_rows)
+
+
+def head_to_head_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return league.head_to_head_records(_pipeline(spark, base_dir).stored)
+
+
+def team_win_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return league.team_win_streaks(_pipeline(spark, base_dir).team_rows)
+
+
+def team_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return league.team_profile(_pipeline(spark, base_dir).team_rows)
+
+
+def league_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return league.league_kpis(_pipeline(spark, base_dir).stored)
+
+
+def division_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return league.division_share(views.division_stats(_pipeline(spark, base_dir).stored))
+
+
+# Teams and seasons shown by the default season slice.
+SLICE_TEAMS = ["Vörnstad SK", "O'Kerrin Athletic"]
+SLICE_SEASONS = ["2019-20", "2020-21"]
+
+
+def team_season_slice(spark: SparkSession, base_dir: str) -> DataFrame:
+    ranking = views.team_season_ranking(_pipeline(spark, base_dir).team_rows)
+    return league.team_season_slice(ranking, SLICE_TEAMS, SLICE_SEASONS)
+
+
+def tier_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    return league.tier_breakdown(views.team_performance_tier(_pipeline(spark, base_dir).team_rows))
+
+
+def top_aggressive(spark: SparkSession, base_dir: str) -> DataFrame:
+    return league.top_aggressive(views.team_aggressiveness(_pipeline(spark, base_dir).team_rows))
+
+
+def top_elo(spark: SparkSession, base_dir: str) -> DataFrame:
+    return league.top_elo(views.team_elo_trend(_pipeline(spark, base_dir).team_rows))
+
+
+def top_finishers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return league.top_finishers(views.team_scoring_efficiency(_pipeline(spark, base_dir).team_rows))
+
+
+def top_shooting(spark: SparkSession, base_dir: str) -> DataFrame:
+    return league.top_shooting(views.team_shooting_efficiency(_pipeline(spark, base_dir).team_rows))
+
+
+def top_win_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    return league.top_win_ratio(views.win_ratio_per_team(_pipeline(spark, base_dir).team_rows))
+
+
+def top_rivalries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return league.top_rivalries(views.team_goal_difference(_pipeline(spark, base_dir).stored))
+
+
+# Division shown by the default division query.
+DEFAULT_DIVISION = "EN1"
+
+
+def matches_in_division(spark: SparkSession, base_dir: str) -> DataFrame:
+    stored = _pipeline(spark, base_dir).stored
+    return stored.filter(F.col("division_name") == DEFAULT_DIVISION).select(
+        "match_id", "match_date", "season", "division_name", "home_team", "away_team",
+        "ft_home_goals", "ft_away_goals", "ft_result")
+
+
+def matches_missing_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    stored = _pipeline(spark, base_dir).stored
+    return stored.filter(F.col("ft_home_goals").isNull()).select(
+        "match_id", "match_date", "home_team", "away_team", "ft_home_goals", "ft_away_goals")
+
+
+# --- approximate and predictive -----------------------------------------------------
+
+def approx_distinct_teams(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_teams(_pipeline(spark, base_dir).stored)
+
+
+def approx_goal_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_goal_quantiles(_pipeline(spark, base_dir).stored)
+
+
+def result_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prediction.result_model(_pipeline(spark, base_dir).stored)
+
+
+# --- warehouse loads ------------------------------------------------------------------
+
+def _loaded_warehouse(spark: SparkSession, pipeline: MatchPipeline, prefix: str) -> warehouse.Warehouse:
+    root = warehouse.fresh_root(spark, prefix)
+    warehouse.load_warehouse(spark, pipeline, root)
+    return warehouse.Warehouse(spark, root)
+
+
+def load_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole load into a new warehouse under the work folder; return the stored matches."""
+    wh = _loaded_warehouse(spark, _pipeline(spark, base_dir), "warehouse")
+    return warehouse.stored_from_tables(wh).select(*STORED_COLUMNS)
+
+
+def publish_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load, then register the twelve views by name; return the published names."""
+    wh = _loaded_warehouse(spark, _pipeline(spark, base_dir), "warehouse")
+    return warehouse.publish_views(spark, warehouse.stored_from_tables(wh))
+
+
+def export_fact_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write stored matches partitioned by season into a new folder; return rows per season."""
+    out = warehouse.fresh_root(spark, "fact-by-season")
+    return warehouse.export_fact_by_season(_pipeline(spark, base_dir).stored, out)
+
+
+# Files per incremental step used by the named job; a step of one file is the
+# file-at-a-time load and gives the same rows and ids.
+INCREMENTAL_FILES_PER_STEP = 8
+
+
+def incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the feed file by file (in steps) into a new warehouse; return the stored lines."""
+    p = _pipeline(spark, base_dir)
+    root = warehouse.fresh_root(spark, "incremental")
+    incremental.incremental_load(spark, p, root, files_per_step=INCREMENTAL_FILES_PER_STEP)
+    return incremental.stored_with_lines(warehouse.Warehouse(spark, root), p.ranked_files)
+
+
+# --- uploaded CSV files ------------------------------------------------------------------
+
+def normalize_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return csv_upload.normalize_columns(read_table(spark, base_dir, "feed_lines"))
+
+
+def header_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return csv_upload.header_validation(read_table(spark, base_dir, "feed_lines"))
+
+
+def scan_matches_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    return csv_upload.scan_matches_csv(read_table(spark, base_dir, "feed_lines"))
+
+
+CSV_LOAD_COLUMNS = ["match_id", "match_date", "season", "division_name", "home_team", "away_team",
+                    "home_elo", "away_elo", "ft_home_goals", "ft_away_goals", "ft_result",
+                    "home_shots", "away_shots", "home_target", "away_target", "home_fouls", "away_fouls",
+                    "home_yellow", "away_yellow", "home_red", "away_red"]
+
+
+def load_warehouse_from_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole load from uploaded CSV text into a new warehouse; return the stored matches."""
+    tables = FeedTables(csv_upload.scan_matches_csv(read_table(spark, base_dir, "feed_lines")),
+                        read_table(spark, base_dir, "feed_files"),
+                        read_table(spark, base_dir, "league_register"))
+    wh = _loaded_warehouse(spark, MatchPipeline(tables), "warehouse-csv")
+    return warehouse.stored_from_tables(wh).select(*CSV_LOAD_COLUMNS)

@@ -138,7 +138,7 @@ def _sql_side(is_home: bool) -> str:
     ft_{me}_goals AS goals_for, ft_{other}_goals AS goals_against, {won} AS won,
     CASE WHEN {won} THEN 3 WHEN ft_result = 'D' THEN 1 ELSE 0 END AS points,
     {me}_elo AS elo, {me}_shots AS shots, {me}_target AS target, {me}_fouls AS fouls,
-    {me}_yellow AS yellow, {me}_red AS red, match_id, src_pos
+    {me}_yellow AS yellow, {me}_red AS red, ft_result, match_id, src_pos
   FROM stored"""
 
 

@@ -213,26 +213,30 @@ def _with(ctes: str, body: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
-AVG_GOALS_PER_TEAM_SQL = _with(TEAM_MATCHES_CTES, """SELECT team_name, count(*) AS matches_played,
+AVG_GOALS_PER_TEAM_BODY = """SELECT team_name, count(*) AS matches_played,
   avg(goals_for) AS avg_goals_scored, avg(goals_against) AS avg_goals_conceded,
   avg(goals_for + goals_against) AS avg_total_goals
-FROM team_matches GROUP BY team_name""")
+FROM team_matches GROUP BY team_name"""
+AVG_GOALS_PER_TEAM_SQL = _with(TEAM_MATCHES_CTES, AVG_GOALS_PER_TEAM_BODY)
 
-WIN_RATIO_PER_TEAM_SQL = _with(TEAM_MATCHES_CTES, """SELECT team_name,
+WIN_RATIO_PER_TEAM_BODY = """SELECT team_name,
   count(*) FILTER (WHERE won) / count(*) AS win_ratio
-FROM one_side GROUP BY team_name""")
+FROM one_side GROUP BY team_name"""
+WIN_RATIO_PER_TEAM_SQL = _with(TEAM_MATCHES_CTES, WIN_RATIO_PER_TEAM_BODY)
 
-DIVISION_STATS_SQL = _with(STORED_MATCHES_CTES, """SELECT division_name, count(*) AS total_matches,
+DIVISION_STATS_BODY = """SELECT division_name, count(*) AS total_matches,
   avg(ft_home_goals + ft_away_goals) AS avg_goals_per_match
-FROM stored GROUP BY division_name""")
+FROM stored GROUP BY division_name"""
+DIVISION_STATS_SQL = _with(STORED_MATCHES_CTES, DIVISION_STATS_BODY)
 
-TEAM_ELO_TREND_SQL = _with(TEAM_MATCHES_CTES, f"""SELECT team_name, month,
+TEAM_ELO_TREND_BODY = f"""SELECT team_name, month,
   {sql_rounded_ratio("h", "n * 100", 2)} AS avg_elo
 FROM (SELECT team_name, CAST(date_trunc('month', match_date) AS DATE) AS month,
         sum(CAST(elo * 100 AS BIGINT)) AS h, count(*) AS n
-      FROM one_side WHERE elo IS NOT NULL GROUP BY 1, 2)""")
+      FROM one_side WHERE elo IS NOT NULL GROUP BY 1, 2)"""
+TEAM_ELO_TREND_SQL = _with(TEAM_MATCHES_CTES, TEAM_ELO_TREND_BODY)
 
-TEAM_SHOOTING_EFFICIENCY_SQL = _with(TEAM_MATCHES_CTES, f"""SELECT team_name, matches_played,
+TEAM_SHOOTING_EFFICIENCY_BODY = f"""SELECT team_name, matches_played,
   total_shots, total_on_target, matches_with_shot_data,
   {sql_rounded_ratio("ct", "cs", 3)} AS shooting_accuracy,
   matches_with_shot_data >= {SUFFICIENT_MATCHES} AS sufficient_data
@@ -241,9 +245,10 @@ FROM (SELECT team_name, count(*) AS matches_played,
         count(*) FILTER (WHERE shots IS NOT NULL AND target IS NOT NULL) AS matches_with_shot_data,
         sum(target) FILTER (WHERE shots IS NOT NULL AND target IS NOT NULL) AS ct,
         sum(shots) FILTER (WHERE shots IS NOT NULL AND target IS NOT NULL) AS cs
-      FROM one_side GROUP BY team_name)""")
+      FROM one_side GROUP BY team_name)"""
+TEAM_SHOOTING_EFFICIENCY_SQL = _with(TEAM_MATCHES_CTES, TEAM_SHOOTING_EFFICIENCY_BODY)
 
-TEAM_AGGRESSIVENESS_SQL = _with(TEAM_MATCHES_CTES, f"""SELECT team_name, matches_played,
+TEAM_AGGRESSIVENESS_BODY = f"""SELECT team_name, matches_played,
   total_fouls, total_yellow, total_red, matches_with_card_data,
   {sql_rounded_ratio("tenths", "matches_with_card_data * 10", 2)} AS aggressiveness_score,
   matches_with_card_data >= {SUFFICIENT_MATCHES} AS sufficient_data
@@ -254,9 +259,10 @@ FROM (SELECT team_name, count(*) AS matches_played,
           AS matches_with_card_data,
         sum(5 * yellow + 10 * red + fouls)
           FILTER (WHERE fouls IS NOT NULL AND yellow IS NOT NULL AND red IS NOT NULL) AS tenths
-      FROM one_side GROUP BY team_name)""")
+      FROM one_side GROUP BY team_name)"""
+TEAM_AGGRESSIVENESS_SQL = _with(TEAM_MATCHES_CTES, TEAM_AGGRESSIVENESS_BODY)
 
-TEAM_SCORING_EFFICIENCY_SQL = _with(TEAM_MATCHES_CTES, f"""SELECT team_name, matches_played,
+TEAM_SCORING_EFFICIENCY_BODY = f"""SELECT team_name, matches_played,
   total_goals, total_shots, total_on_target, matches_with_shot_data,
   {sql_rounded_ratio("gs", "ss", 3)} AS goals_per_shot,
   {sql_rounded_ratio("gt", "tt", 3)} AS goals_per_on_target,
@@ -268,27 +274,31 @@ FROM (SELECT team_name, count(*) AS matches_played, CAST(coalesce(sum(goals_for)
         sum(shots) FILTER (WHERE shots IS NOT NULL) AS ss,
         sum(goals_for) FILTER (WHERE target IS NOT NULL) AS gt,
         sum(target) FILTER (WHERE target IS NOT NULL) AS tt
-      FROM one_side GROUP BY team_name)""")
+      FROM one_side GROUP BY team_name)"""
+TEAM_SCORING_EFFICIENCY_SQL = _with(TEAM_MATCHES_CTES, TEAM_SCORING_EFFICIENCY_BODY)
 
-TEAM_GOAL_DIFFERENCE_SQL = _with(STORED_MATCHES_CTES, """SELECT home_team, away_team,
+TEAM_GOAL_DIFFERENCE_BODY = """SELECT home_team, away_team,
   CAST(sum(ft_home_goals - ft_away_goals) AS BIGINT) AS goal_difference
-FROM stored GROUP BY home_team, away_team""")
+FROM stored GROUP BY home_team, away_team"""
+TEAM_GOAL_DIFFERENCE_SQL = _with(STORED_MATCHES_CTES, TEAM_GOAL_DIFFERENCE_BODY)
 
-TEAM_SEASON_RANKING_SQL = _with(TEAM_MATCHES_CTES, """SELECT season, division_name, team_name,
+TEAM_SEASON_RANKING_BODY = """SELECT season, division_name, team_name,
   total_wins, CAST(rank() OVER (PARTITION BY season, division_name ORDER BY total_wins DESC) AS INTEGER) AS win_rank,
   total_goals, CAST(rank() OVER (PARTITION BY season, division_name ORDER BY total_goals DESC) AS INTEGER) AS goal_rank
 FROM (SELECT season, division_name, team_name, count(*) FILTER (WHERE won) AS total_wins,
         CAST(coalesce(sum(goals_for), 0) AS BIGINT) AS total_goals
-      FROM one_side GROUP BY 1, 2, 3)""")
+      FROM one_side GROUP BY 1, 2, 3)"""
+TEAM_SEASON_RANKING_SQL = _with(TEAM_MATCHES_CTES, TEAM_SEASON_RANKING_BODY)
 
-TEAM_RUNNING_TOTALS_SQL = _with(TEAM_MATCHES_CTES, """SELECT season, match_date AS full_date, team_name,
+TEAM_RUNNING_TOTALS_BODY = """SELECT season, match_date AS full_date, team_name,
   points AS points_earned, goals_for AS goals_scored,
   CAST(sum(points) OVER w AS BIGINT) AS cumulative_points, CAST(sum(goals_for) OVER w AS BIGINT) AS cumulative_goals
 FROM one_side
 WINDOW w AS (PARTITION BY season, team_name ORDER BY match_date, src_pos
-             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""")
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+TEAM_RUNNING_TOTALS_SQL = _with(TEAM_MATCHES_CTES, TEAM_RUNNING_TOTALS_BODY)
 
-TEAM_MOM_GOALS_SQL = _with(TEAM_MATCHES_CTES, """SELECT team_name, season, year, month, goals_scored,
+TEAM_MOM_GOALS_BODY = """SELECT team_name, season, year, month, goals_scored,
   CASE WHEN lag(year * 12 + month) OVER w = year * 12 + month - 1 THEN lag(goals_scored) OVER w END
     AS prev_month_goals,
   goals_scored - CASE WHEN lag(year * 12 + month) OVER w = year * 12 + month - 1
@@ -296,10 +306,12 @@ TEAM_MOM_GOALS_SQL = _with(TEAM_MATCHES_CTES, """SELECT team_name, season, year,
 FROM (SELECT team_name, season, CAST(year(match_date) AS INTEGER) AS year,
         CAST(month(match_date) AS INTEGER) AS month, CAST(sum(goals_for) AS BIGINT) AS goals_scored
       FROM one_side GROUP BY 1, 2, 3, 4)
-WINDOW w AS (PARTITION BY team_name ORDER BY year, month, season)""")
+WINDOW w AS (PARTITION BY team_name ORDER BY year, month, season)"""
+TEAM_MOM_GOALS_SQL = _with(TEAM_MATCHES_CTES, TEAM_MOM_GOALS_BODY)
 
-TEAM_PERFORMANCE_TIER_SQL = _with(TEAM_MATCHES_CTES, f"""SELECT team_name, win_ratio,
+TEAM_PERFORMANCE_TIER_BODY = f"""SELECT team_name, win_ratio,
   CASE WHEN n < {TIER_MIN_MATCHES} THEN 'Insufficient Data' WHEN win_ratio >= {HIGH_TIER_RATIO} THEN 'High'
        WHEN win_ratio >= {MID_TIER_RATIO} THEN 'Mid' ELSE 'Low' END AS performance_tier
 FROM (SELECT team_name, count(*) AS n, count(*) FILTER (WHERE won) / count(*) AS win_ratio
-      FROM one_side GROUP BY team_name)""")
+      FROM one_side GROUP BY team_name)"""
+TEAM_PERFORMANCE_TIER_SQL = _with(TEAM_MATCHES_CTES, TEAM_PERFORMANCE_TIER_BODY)
