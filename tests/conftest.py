@@ -14,7 +14,7 @@ os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
 @pytest.fixture(scope="session")
 def spark():
     from touchline.session import build_session
-    session = build_session("local[4]", "touchline-tests", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[4]", "touchline-tests", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-test-chk-"))
