@@ -12,7 +12,9 @@ time per root.
 from __future__ import annotations
 
 import logging
+import time
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -24,13 +26,21 @@ from touchline.functions.ordering import dense_number
 from touchline.operators import cleaning, dimensions, views
 from touchline.operators.dimensions import (FACT_COLUMNS, MAX_DIVISION_NAME, MAX_TEAM_NAME, RATING_LIMIT,
                                             SIDE_SLOT)
-from touchline.operators.matches import STORED_COLUMNS, STORED_MATCHES_CTES, team_matches
+from touchline.operators.matches import STORED_COLUMNS, STORED_MATCHES_CTES, team_matches, with_season_style
 from touchline.plans.pipeline import MatchPipeline
-from touchline.session import work_dir
+from touchline.session import materialize, work_dir
 from touchline.sources.feed import MEASURE_COLUMNS, RATING_COLUMNS
 
 log = logging.getLogger(__name__)
 
+
+@contextmanager
+def _stage(label: str):
+    """Log how long a load stage took."""
+    start = time.time()
+    yield
+    log.info("%s took %.2fs", label, time.time() - start)
+
 TABLES = ("dim_team", "dim_date", "dim_division", "fact_matches")
 
 SCHEMAS = {
@@ -130,42 +140,48 @@ def load_warehouse(spark: SparkSession, pipeline: MatchPipeline, root: str, appe
     if state == "absent":
         wh.create()
 
-    clean, observation = cleaning.clean_with_metrics(pipeline.ordered_feed, pipeline.as_of, pipeline.repairs)
-    stored = pipeline_stored(clean, pipeline).checkpoint(eager=True)
+    observed, observation = cleaning.clean_with_metrics(pipeline.ordered_feed, pipeline.as_of, pipeline.repairs)
+    with _stage("clean rows"):
+        clean = materialize(observed, "clean")
     metrics = cleaning.metrics_report(observation.get)
+    with _stage("stored matches"):
+        stored = pipeline_stored(clean, pipeline).transform(materialize)
     log.info("null profile: %s", metrics["null_profile"])
     log.info("cleaning funnel: %s", metrics["funnel"])
 
     # Dimensions: candidates from this feed, then only names not stored yet.
-    team_firsts = dimensions.first_appearance_of_teams(stored)
-    new_teams = _new_keys(team_firsts, wh.table("dim_team"), "team_key", "team_name", "first_pos").select(
-        "team_key", "team_name").checkpoint(eager=True)
-    division_firsts = clean.groupBy("division_name").agg(F.min("src_pos").alias("first_pos"))
-    division_dim = dimensions.dim_division(clean, pipeline.tables.league_register)
-    new_divisions = (_new_keys(division_firsts, wh.table("dim_division"), "division_key", "division_name",
-                               "first_pos")
-                     .join(division_dim.select("division_name", "season_style"), "division_name")
-                     .select("division_key", "division_name", "season_style")).checkpoint(eager=True)
+    with _stage("new teams"):
+        team_firsts = dimensions.first_appearance_of_teams(stored)
+        new_teams = _new_keys(team_firsts, wh.table("dim_team"), "team_key", "team_name", "first_pos").select(
+            "team_key", "team_name").transform(materialize)
+    with _stage("new divisions"):
+        division_firsts = clean.groupBy("division_name").agg(F.min("src_pos").alias("first_pos"))
+        keyed = _new_keys(division_firsts, wh.table("dim_division"), "division_key", "division_name", "first_pos")
+        new_divisions = (with_season_style(keyed, pipeline.tables.league_register)
+                         .select("division_key", "division_name", "season_style")).transform(materialize)
     new_dates = dimensions.dim_date(stored).join(wh.table("dim_date").select("date_key"), "date_key", "left_anti")
 
-    all_teams = wh.table("dim_team").unionByName(new_teams)
-    all_divisions = wh.table("dim_division").unionByName(new_divisions)
-    fact = dimensions.fact_matches(stored, all_teams, all_divisions)
-    new_fact = fact.join(wh.table("fact_matches").select("date_key", "home_team_key", "away_team_key"),
-                         ["date_key", "home_team_key", "away_team_key"], "left_anti").checkpoint(eager=True)
+    with _stage("new fact rows"):
+        all_teams = wh.table("dim_team").unionByName(new_teams)
+        all_divisions = wh.table("dim_division").unionByName(new_divisions)
+        fact = dimensions.fact_matches(stored, all_teams, all_divisions)
+        new_fact = fact.join(wh.table("fact_matches").select("date_key", "home_team_key", "away_team_key"),
+                             ["date_key", "home_team_key", "away_team_key"], "left_anti").transform(materialize)
 
     # Checks before any write.
-    unmapped = new_fact.agg(F.count_if(F.col("home_team_key").isNull() | F.col("away_team_key").isNull()
-                                       | F.col("division_key").isNull()).alias("n")).first()["n"]
-    limits = check_limits(stored, new_divisions).first().asDict()
+    with _stage("checks"):
+        unmapped = new_fact.agg(F.count_if(F.col("home_team_key").isNull() | F.col("away_team_key").isNull()
+                                           | F.col("division_key").isNull()).alias("n")).first()["n"]
+        limits = check_limits(stored, new_divisions).first().asDict()
     if unmapped or any(limits.values()):
         raise LoadCheckError(f"load refused before writing: unmapped rows {unmapped}, limits {limits}")
 
     inserted = {}
-    for name, df in (("dim_team", new_teams), ("dim_division", new_divisions), ("dim_date", new_dates),
-                     ("fact_matches", new_fact)):
-        wh.append(name, df)
-        inserted[name] = wh.table(name).count()
+    with _stage("writes"):
+        for name, df in (("dim_team", new_teams), ("dim_division", new_divisions), ("dim_date", new_dates),
+                         ("fact_matches", new_fact)):
+            wh.append(name, df)
+            inserted[name] = wh.table(name).count()
     log.info("tables after load: %s", inserted)
     publish_views(spark, stored_from_tables(wh))
     return LoadResult(state, skipped=False, inserted=inserted, metrics=metrics)

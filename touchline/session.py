@@ -53,3 +53,17 @@ def shuffle_partitions(spark: SparkSession, default: int = 200) -> int:
         return max(1, int(value))
     except ValueError:
         return default
+
+
+def materialize(df, name: str = "stage"):
+    """Write `df` as Parquet under the shared work folder and return the table read back.
+
+    This cuts the lineage like a checkpoint, but computes the input once (an
+    eager DataFrame checkpoint runs it twice: once to count, once to write) and
+    stores it columnar, so later reads prune columns.
+    """
+    import uuid
+    spark = df.sparkSession
+    path = f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
