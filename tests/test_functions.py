@@ -73,3 +73,20 @@ def test_dense_number_matches_a_sort(spark):
 def test_dense_number_on_empty_input(spark):
     df = spark.createDataFrame([], "a long")
     assert dense_number(df, ["a"], F.col("a"), "k").count() == 0
+
+
+def test_running_sums_split_a_hot_group(spark):
+    # One group holds most rows; the answer must equal a plain cumulative sum.
+    import itertools
+    data = [("hot", i // 3, i, i % 5) for i in range(3000)] + [("cold", i, i, 1) for i in range(20)]
+    df = spark.createDataFrame(data, "g string, d int, pos long, v int")
+    from touchline.functions.ordering import running_sums
+    out = running_sums(df, ["g"], ["d", "pos"], {"total": F.col("v")}, pieces=7).collect()
+    got = {(r.g, r.pos): r.total for r in out}
+    want = {}
+    for g, rows in itertools.groupby(sorted(data, key=lambda r: (r[0], r[1], r[2])), key=lambda r: r[0]):
+        acc = 0
+        for row in rows:
+            acc += row[3]
+            want[(g, row[2])] = acc
+    assert got == want

@@ -53,3 +53,40 @@ def dense_number(df: DataFrame, order_cols: list[Column | str], bucket_value: Co
     return (numbered.join(F.broadcast(offsets), "__bucket")
             .withColumn(key_name, (F.col("__offset") + F.col("__local") + (start - 1)).cast(key_type))
             .drop("__bucket", "__offset", "__local"))
+
+
+def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                 values: dict[str, Column], pieces: int | None = None) -> DataFrame:
+    """Add running sums of `values` within each group, along `order_cols`.
+
+    A window per group would hold a whole group in one task, so a group with a
+    large share of all rows would run alone. Instead rows are range-partitioned
+    on (group, order): the range partitioner splits a large group over several
+    partitions ("pieces"). Each piece sums locally; each piece's start is offset
+    by the totals of the earlier pieces of its group, a window over at most one
+    row per partition. The ranged rows are written to the shared work folder
+    first, so piece numbers are fixed even if a task is recomputed.
+    `order_cols` must order each group's rows totally.
+    """
+    from touchline.session import materialize
+
+    spark = df.sparkSession
+    n = pieces or shuffle_partitions(spark)
+    names = list(values)
+    staged = df.withColumns({f"__v{i}": c for i, c in enumerate(values.values())})
+    ranged = (staged.repartitionByRange(n, *group_cols, *order_cols)
+              .withColumn("__piece", F.spark_partition_id()))
+    ranged = materialize(ranged, "running")
+
+    within = (Window.partitionBy("__piece", *group_cols).orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumns({f"__l{i}": F.sum(f"__v{i}").over(within) for i in range(len(names))})
+    totals = ranged.groupBy("__piece", *group_cols).agg(
+        *[F.sum(f"__v{i}").alias(f"__t{i}") for i in range(len(names))])
+    earlier = Window.partitionBy(*group_cols).orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__piece", *group_cols, *[
+        F.coalesce(F.sum(f"__t{i}").over(earlier), F.lit(0)).alias(f"__o{i}") for i in range(len(names))])
+    out = local.join(offsets, ["__piece", *group_cols]).withColumns(
+        {name: (F.col(f"__o{i}") + F.col(f"__l{i}")).cast("long") for i, name in enumerate(names)})
+    helper = ["__piece"] + [f"__{k}{i}" for k in "vlo" for i in range(len(names))]
+    return out.drop(*helper)

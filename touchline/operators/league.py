@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.ordering import running_sums
 from touchline.functions.ratios import rounded_ratio
 from touchline.operators import views as _v
 from touchline.operators.matches import STORED_MATCHES_CTES, TEAM_MATCHES_CTES, one_side
@@ -87,12 +88,12 @@ def team_win_streaks(team_rows: DataFrame) -> DataFrame:
 
     Gaps and islands: along a team's matches (date, then source position), the
     number of non-wins so far is constant within a run of wins, so it names the
-    run; runs are then aggregated.
+    run. That count is a skew-safe running sum; runs and the best run per team
+    are hash aggregates with partial steps.
     """
-    rows = one_side(team_rows)
-    w = (Window.partitionBy("team_name").orderBy("match_date", "src_pos")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    marked = rows.withColumn("run_id", F.sum(F.when(F.col("won"), 0).otherwise(1)).over(w))
+    rows = one_side(team_rows).select("team_name", "match_date", "src_pos", "won")
+    marked = running_sums(rows, ["team_name"], ["match_date", "src_pos"],
+                          {"run_id": F.when(F.col("won"), 0).otherwise(1)})
     runs = (marked.filter("won").groupBy("team_name", "run_id").agg(
         F.count(F.lit(1)).alias("length"),
         F.min(F.struct("match_date", "src_pos")).alias("first"),
@@ -144,15 +145,19 @@ def team_profile(team_rows: DataFrame) -> DataFrame:
 
 
 def league_kpis(stored: DataFrame) -> DataFrame:
-    """One row: matches, distinct teams, distinct divisions, mean goals per match."""
-    per_match = stored.agg(
-        F.count(F.lit(1)).alias("matches"),
+    """One row: matches, distinct teams, distinct divisions, mean goals per match.
+
+    One aggregate over the two team sides of every match: the home side counts
+    the match and its goals, both sides count towards distinct teams.
+    """
+    sides = stored.select("division_name", (F.col("ft_home_goals") + F.col("ft_away_goals")).alias("goals"),
+                          F.posexplode(F.array("home_team", "away_team")).alias("side", "team_name"))
+    home = F.col("side") == 0
+    return sides.agg(
+        F.count_if(home).alias("matches"),
+        F.count_distinct("team_name").alias("teams"),
         F.count_distinct("division_name").alias("divisions"),
-        F.avg(F.col("ft_home_goals") + F.col("ft_away_goals")).alias("avg_goals_per_match"))
-    names = stored.select(F.explode(F.array("home_team", "away_team")).alias("team_name"))
-    teams = names.distinct().agg(F.count(F.lit(1)).alias("teams"))
-    # Both sides are single-row aggregates.
-    return per_match.crossJoin(teams).select("matches", "teams", "divisions", "avg_goals_per_match")
+        (F.sum(F.when(home, F.col("goals"))) / F.count_if(home)).alias("avg_goals_per_match"))
 
 
 def division_share(division_stats: DataFrame) -> DataFrame:

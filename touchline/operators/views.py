@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.ordering import running_sums
 from touchline.functions.ratios import rounded_ratio, sql_rounded_ratio
 from touchline.operators.matches import STORED_MATCHES_CTES, TEAM_MATCHES_CTES, one_side
 
@@ -150,15 +151,16 @@ def team_running_totals(team_rows: DataFrame) -> DataFrame:
     """Per team and match: points and goals with running sums through the season.
 
     A team's rows within a season are ordered by date, then by source position.
+    The sums are split over range partitions (see running_sums), so a team with
+    a very large share of all matches is not summed in a single task.
     """
-    w = (Window.partitionBy("season", "team_name").orderBy("match_date", "src_pos")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = one_side(team_rows)
-    return rows.select(
-        "season", F.col("match_date").alias("full_date"), "team_name",
-        F.col("points").alias("points_earned"), F.col("goals_for").alias("goals_scored"),
-        F.sum("points").over(w).cast("long").alias("cumulative_points"),
-        F.sum("goals_for").over(w).cast("long").alias("cumulative_goals"))
+    rows = one_side(team_rows).select(
+        "season", F.col("match_date").alias("full_date"), "team_name", "src_pos",
+        F.col("points").alias("points_earned"), F.col("goals_for").alias("goals_scored"))
+    summed = running_sums(rows, ["season", "team_name"], ["full_date", "src_pos"],
+                          {"cumulative_points": F.col("points_earned"), "cumulative_goals": F.col("goals_scored")})
+    return summed.select("season", "full_date", "team_name", "points_earned", "goals_scored",
+                         "cumulative_points", "cumulative_goals")
 
 
 def team_mom_goals(team_rows: DataFrame) -> DataFrame:

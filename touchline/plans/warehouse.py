@@ -113,14 +113,16 @@ class Warehouse:
                   ).write.mode("append").parquet(self.path(name))
 
 
-def check_limits(stored: DataFrame, divisions: DataFrame) -> DataFrame:
-    """One row of limit violation counts: long names, long division codes, ratings too large."""
+def check_limits(stored: DataFrame, divisions: DataFrame) -> dict[str, int]:
+    """Limit violation counts: long names, ratings too large, long division codes."""
     names = stored.agg(
         F.count_if((F.length("home_team") > MAX_TEAM_NAME) | (F.length("away_team") > MAX_TEAM_NAME))
         .alias("long_team_names"),
-        F.count_if(F.greatest(*[F.abs(F.col(c)) for c in RATING_COLUMNS]) >= RATING_LIMIT).alias("ratings_out_of_range"))
-    codes = divisions.agg(F.count_if(F.length("division_name") > MAX_DIVISION_NAME).alias("long_division_codes"))
-    return names.crossJoin(codes)
+        F.count_if(F.greatest(*[F.abs(F.col(c)) for c in RATING_COLUMNS]) >= RATING_LIMIT)
+        .alias("ratings_out_of_range")).first().asDict()
+    codes = divisions.agg(F.count_if(F.length("division_name") > MAX_DIVISION_NAME)
+                          .alias("long_division_codes")).first().asDict()
+    return {**names, **codes}
 
 
 def _new_keys(candidates: DataFrame, stored_dim: DataFrame, key: str, name: str, order_col: str) -> DataFrame:
@@ -172,7 +174,7 @@ def load_warehouse(spark: SparkSession, pipeline: MatchPipeline, root: str, appe
     with _stage("checks"):
         unmapped = new_fact.agg(F.count_if(F.col("home_team_key").isNull() | F.col("away_team_key").isNull()
                                            | F.col("division_key").isNull()).alias("n")).first()["n"]
-        limits = check_limits(stored, new_divisions).first().asDict()
+        limits = check_limits(stored, new_divisions)
     if unmapped or any(limits.values()):
         raise LoadCheckError(f"load refused before writing: unmapped rows {unmapped}, limits {limits}")
 
