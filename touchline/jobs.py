@@ -320,6 +320,14 @@ def matches_missing_score(spark: SparkSession, base_dir: str) -> DataFrame:
         "match_id", "match_date", "home_team", "away_team", "ft_home_goals", "ft_away_goals")
 
 
+def team_home_away_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    return league.team_home_away_split(_pipeline(spark, base_dir).team_rows)
+
+
+def division_discipline_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return league.division_discipline_trend(_pipeline(spark, base_dir).stored)
+
+
 # --- approximate and predictive -----------------------------------------------------
 
 def approx_distinct_teams(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.ordering import running_sums
-from touchline.functions.ratios import rounded_ratio
+from touchline.functions.ratios import rounded_ratio, sql_rounded_ratio
 from touchline.operators import views as _v
 from touchline.operators.matches import STORED_MATCHES_CTES, TEAM_MATCHES_CTES, one_side
 from touchline.operators.views import performance_tier
@@ -221,6 +221,50 @@ def top_rivalries(goal_difference: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 
+def team_home_away_split(team_rows: DataFrame) -> DataFrame:
+    """Per team: home and away records side by side, to measure home advantage.
+
+    Self-matches are left out: they have no away side of their own.
+    """
+    rows = team_rows.filter(~F.col("is_self_match"))
+
+    def record(side: F.Column, prefix: str) -> list[F.Column]:
+        return [F.count_if(side).alias(f"{prefix}_played"),
+                F.count_if(side & F.col("won")).alias(f"{prefix}_won"),
+                F.count_if(side & (F.col("points") == 1)).alias(f"{prefix}_drawn"),
+                F.coalesce(F.sum(F.when(side, F.col("goals_for"))), F.lit(0)).cast("long").alias(f"{prefix}_goals_for"),
+                F.coalesce(F.sum(F.when(side, F.col("goals_against"))), F.lit(0)).cast("long")
+                .alias(f"{prefix}_goals_against")]
+
+    g = rows.groupBy("team_name").agg(*record(F.col("is_home"), "home"), *record(~F.col("is_home"), "away"))
+    home_ppm = F.try_divide(F.col("home_points"), F.col("home_played"))
+    away_ppm = F.try_divide(F.col("away_points"), F.col("away_played"))
+    pts = g.withColumns({
+        "home_points": F.col("home_won") * 3 + F.col("home_drawn"),
+        "away_points": F.col("away_won") * 3 + F.col("away_drawn")})
+    return pts.withColumn("home_advantage", (home_ppm - away_ppm).cast("double")).select(
+        "team_name", "home_played", "home_won", "home_drawn", "home_goals_for", "home_goals_against",
+        "away_played", "away_won", "away_drawn", "away_goals_for", "away_goals_against",
+        "home_points", "away_points", "home_advantage")
+
+
+def division_discipline_trend(stored: DataFrame) -> DataFrame:
+    """Per division and season: cards and fouls per match over matches with both sides recorded."""
+    covered = (F.col("home_yellow").isNotNull() & F.col("away_yellow").isNotNull() & F.col("home_red").isNotNull()
+               & F.col("away_red").isNotNull() & F.col("home_fouls").isNotNull() & F.col("away_fouls").isNotNull())
+    g = stored.groupBy("division_name", "season").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(covered).alias("matches_with_card_data"),
+        F.sum(F.when(covered, F.col("home_yellow") + F.col("away_yellow"))).alias("yellow"),
+        F.sum(F.when(covered, F.col("home_red") + F.col("away_red"))).alias("red"),
+        F.sum(F.when(covered, F.col("home_fouls") + F.col("away_fouls"))).alias("fouls"))
+    n = F.col("matches_with_card_data")
+    return g.select("division_name", "season", "matches", "matches_with_card_data",
+                    rounded_ratio(F.col("yellow"), n, 3).alias("yellow_per_match"),
+                    rounded_ratio(F.col("red"), n, 3).alias("red_per_match"),
+                    rounded_ratio(F.col("fouls"), n, 3).alias("fouls_per_match"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -338,3 +382,31 @@ MATCHES_MISSING_SCORE_SQL = _with(STORED_MATCHES_CTES, """SELECT match_id, match
   ft_home_goals, ft_away_goals FROM stored WHERE ft_home_goals IS NULL""")
 
 DIVISION_STATS_SQL = _v.DIVISION_STATS_SQL
+
+TEAM_HOME_AWAY_SPLIT_SQL = _with(TEAM_MATCHES_CTES, """SELECT *, (home_won * 3 + home_drawn) AS home_points,
+  (away_won * 3 + away_drawn) AS away_points,
+  CAST((home_won * 3 + home_drawn) / NULLIF(home_played, 0) - (away_won * 3 + away_drawn) / NULLIF(away_played, 0)
+    AS DOUBLE) AS home_advantage
+FROM (SELECT team_name,
+  count(*) FILTER (WHERE is_home) AS home_played, count(*) FILTER (WHERE is_home AND won) AS home_won,
+  count(*) FILTER (WHERE is_home AND points = 1) AS home_drawn,
+  CAST(coalesce(sum(goals_for) FILTER (WHERE is_home), 0) AS BIGINT) AS home_goals_for,
+  CAST(coalesce(sum(goals_against) FILTER (WHERE is_home), 0) AS BIGINT) AS home_goals_against,
+  count(*) FILTER (WHERE NOT is_home) AS away_played, count(*) FILTER (WHERE NOT is_home AND won) AS away_won,
+  count(*) FILTER (WHERE NOT is_home AND points = 1) AS away_drawn,
+  CAST(coalesce(sum(goals_for) FILTER (WHERE NOT is_home), 0) AS BIGINT) AS away_goals_for,
+  CAST(coalesce(sum(goals_against) FILTER (WHERE NOT is_home), 0) AS BIGINT) AS away_goals_against
+  FROM team_matches WHERE NOT is_self_match GROUP BY team_name)""")
+
+_COVERED = ("home_yellow IS NOT NULL AND away_yellow IS NOT NULL AND home_red IS NOT NULL AND away_red IS NOT NULL"
+            " AND home_fouls IS NOT NULL AND away_fouls IS NOT NULL")
+
+DIVISION_DISCIPLINE_TREND_SQL = _with(STORED_MATCHES_CTES, f"""SELECT division_name, season, matches,
+  matches_with_card_data,
+  {sql_rounded_ratio("y", "matches_with_card_data", 3)} AS yellow_per_match,
+  {sql_rounded_ratio("r", "matches_with_card_data", 3)} AS red_per_match,
+  {sql_rounded_ratio("f", "matches_with_card_data", 3)} AS fouls_per_match
+FROM (SELECT division_name, season, count(*) AS matches, count(*) FILTER (WHERE {_COVERED}) AS matches_with_card_data,
+  sum(home_yellow + away_yellow) FILTER (WHERE {_COVERED}) AS y, sum(home_red + away_red) FILTER (WHERE {_COVERED}) AS r,
+  sum(home_fouls + away_fouls) FILTER (WHERE {_COVERED}) AS f
+  FROM stored GROUP BY 1, 2)""")
