@@ -35,9 +35,10 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
 
 @pytest.mark.parametrize("name", ["team_running_totals", "team_win_streaks", "fact_matches", "dim_team"])
-def test_single_partition_exchanges_carry_only_bucket_counts(spark, small_dir, name):
+def test_single_partition_exchanges_carry_only_small_aggregates(spark, small_dir, name):
     lines = _plan(getattr(jobs, name)(spark, small_dir)).splitlines()
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             below = " ".join(lines[i + 1:i + 3])
-            assert "HashAggregate(keys=[__bucket" in below, below
+            # Per-bucket counts, or first appearances per division code (a fixed, small set).
+            assert "HashAggregate(keys=[__bucket" in below or "HashAggregate(keys=[division_name" in below, below
