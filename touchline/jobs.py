@@ -7,6 +7,8 @@ They are what a scheduler or notebook calls; the logic lives in the operators.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,9 +129,8 @@ def team_performance_tier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- dimensions and keys ------------------------------------------------------
 
-def _early_cutoff():
-    import datetime as dt
-    return dt.datetime(2015, 1, 1, tzinfo=dt.timezone.utc)
+# Files delivered before this instant form the dimensions checked by unmapped_keys.
+EARLY_CUTOFF = dt.datetime(2015, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def dim_team(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,7 +171,7 @@ def map_division_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 def unmapped_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the whole feed checked against dimensions built from files before 2015."""
     p = _pipeline(spark, base_dir)
-    early = p.clean.filter(F.col("delivered_at") < F.lit(_early_cutoff()))
+    early = p.clean.filter(F.col("delivered_at") < F.lit(EARLY_CUTOFF))
     return dimensions.unmapped_keys(p.clean, dimensions.dim_team(early),
                                     dimensions.dim_division(early, p.tables.league_register))
 

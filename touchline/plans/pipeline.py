@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import cleaning, matches
 from touchline.operators.cleaning import DEFAULT_AS_OF
-from touchline.sources.feed import FeedTables
+from touchline.sources.feed import FeedTables, with_source_position
 
 
 class MatchPipeline:
@@ -37,7 +37,6 @@ class MatchPipeline:
     @cached_property
     def ordered_feed(self) -> DataFrame:
         """match_feed with delivered_at and src_pos."""
-        from touchline.sources.feed import with_source_position
         return with_source_position(self.tables.match_feed, self.ranked_files)
 
     @cached_property

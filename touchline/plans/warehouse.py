@@ -21,12 +21,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.dates import date_key
 from touchline.functions.ordering import dense_number
 from touchline.operators import cleaning, dimensions, views
-from touchline.operators.dimensions import (FACT_COLUMNS, MAX_DIVISION_NAME, MAX_TEAM_NAME, RATING_LIMIT,
-                                            SIDE_SLOT)
-from touchline.operators.matches import STORED_COLUMNS, STORED_MATCHES_CTES, team_matches, with_season_style
+from touchline.operators.dimensions import MAX_DIVISION_NAME, MAX_TEAM_NAME, RATING_LIMIT
+from touchline.operators.matches import (STORED_COLUMNS, STORED_MATCHES_CTES, stored_matches, team_matches,
+                                         with_season_style)
 from touchline.plans.pipeline import MatchPipeline
 from touchline.session import materialize, work_dir
 from touchline.sources.feed import MEASURE_COLUMNS, RATING_COLUMNS
@@ -147,7 +146,7 @@ def load_warehouse(spark: SparkSession, pipeline: MatchPipeline, root: str, appe
         clean = materialize(observed, "clean")
     metrics = cleaning.metrics_report(observation.get)
     with _stage("stored matches"):
-        stored = pipeline_stored(clean, pipeline).transform(materialize)
+        stored = stored_matches(clean, pipeline.tables.league_register).transform(materialize)
     log.info("null profile: %s", metrics["null_profile"])
     log.info("cleaning funnel: %s", metrics["funnel"])
 
@@ -189,11 +188,6 @@ def load_warehouse(spark: SparkSession, pipeline: MatchPipeline, root: str, appe
     return LoadResult(state, skipped=False, inserted=inserted, metrics=metrics)
 
 
-def pipeline_stored(clean: DataFrame, pipeline: MatchPipeline) -> DataFrame:
-    from touchline.operators.matches import stored_matches
-    return stored_matches(clean, pipeline.tables.league_register)
-
-
 def stored_from_tables(wh: Warehouse) -> DataFrame:
     """Stored matches in name form, read back from the four tables.
 

@@ -103,7 +103,3 @@ class FeedTables:
 
     def ranked_files(self) -> DataFrame:
         return rank_files(self.feed_files)
-
-    def ordered_feed(self) -> DataFrame:
-        """match_feed with delivered_at and src_pos."""
-        return with_source_position(self.match_feed, self.ranked_files())
