@@ -81,8 +81,15 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether the table folder exists (asked of the folder's Hadoop file system)."""
+        path = self.path(name)
+        jvm = getattr(self.spark.sparkContext, "_jvm", None)
+        if jvm is not None:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            return bool(fs.exists(hpath))
         try:
-            self.spark.read.schema(SCHEMAS.get(name, "x int")).parquet(self.path(name)).limit(0).collect()
+            self.spark.read.schema(SCHEMAS.get(name, "x int")).parquet(path).limit(0).collect()
             return True
         except AnalysisException:
             return False
