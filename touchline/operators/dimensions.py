@@ -75,12 +75,11 @@ def dim_date(clean_rows: DataFrame) -> DataFrame:
                        F.month("full_date").alias("month"), F.quarter("full_date").alias("quarter"))
 
 
-def assign_team_keys_by_batch(clean_rows: DataFrame) -> DataFrame:
-    """team_name, team_key and first_feed_id, keys given file by file in delivery order.
+def team_firsts_by_batch(clean_rows: DataFrame) -> DataFrame:
+    """team_name, first_pos and first_feed_id, with files taken one batch at a time.
 
-    Within a file the home names come first, then the away names. Since files
-    are taken in source order, this is first appearance with the side ranked
-    inside each file rather than across the whole feed.
+    Within a file the home names come first, then the away names; first_pos
+    orders (file rank, side, line) in one long.
     """
     pos = (F.col("file_rank") * F.lit(4 << 31)  # file slot, then side, then line
            + F.col("side") * F.lit(1 << 31) + F.col("line_no"))
@@ -91,9 +90,17 @@ def assign_team_keys_by_batch(clean_rows: DataFrame) -> DataFrame:
             F.struct(F.col("home_team").alias("team_name"), F.lit(0).alias("side"), F.col("line_no")),
             F.struct(F.col("away_team").alias("team_name"), F.lit(1).alias("side"), F.col("line_no")),
         )).alias("s")).select("feed_id", "file_rank", "s.*")
-    firsts = (sides.withColumn("pos", pos.cast("long")).groupBy("team_name")
-              .agg(F.min(F.struct("pos", "feed_id")).alias("f"))
-              .select("team_name", F.col("f.pos").alias("first_pos"), F.col("f.feed_id").alias("first_feed_id")))
+    return (sides.withColumn("pos", pos.cast("long")).groupBy("team_name")
+            .agg(F.min("pos").alias("first_pos"), F.min_by("feed_id", "pos").alias("first_feed_id")))
+
+
+def assign_team_keys_by_batch(clean_rows: DataFrame) -> DataFrame:
+    """team_name, team_key and first_feed_id, keys given file by file in delivery order.
+
+    Since files are taken in source order, this is first appearance with the
+    side ranked inside each file rather than across the whole feed.
+    """
+    firsts = team_firsts_by_batch(clean_rows)
     return (dense_number(firsts, ["first_pos"], F.col("first_pos"), "team_key", key_type="int")
             .select("team_name", "team_key", "first_feed_id"))
 
