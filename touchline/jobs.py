@@ -134,12 +134,12 @@ EARLY_CUTOFF = dt.datetime(2015, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def dim_team(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dimensions.dim_team(_pipeline(spark, base_dir).clean)
+    return dimensions.dim_team(_pipeline(spark, base_dir).staged().clean)
 
 
 def list_teams(spark: SparkSession, base_dir: str) -> DataFrame:
     """The team dimension as stored: key and name."""
-    return dimensions.dim_team(_pipeline(spark, base_dir).stored)
+    return dimensions.dim_team(_pipeline(spark, base_dir).staged().stored)
 
 
 def dim_division(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,13 +156,13 @@ def assign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def map_team_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = _pipeline(spark, base_dir)
+    p = _pipeline(spark, base_dir).staged()
     return (dimensions.map_team_keys(p.clean, dimensions.dim_team(p.stored))
             .select(*LINE_ID, "home_team_key", "away_team_key"))
 
 
 def map_division_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = _pipeline(spark, base_dir)
+    p = _pipeline(spark, base_dir).staged()
     divisions = dimensions.dim_division(p.clean, p.tables.league_register)
     return (dimensions.map_division_keys(p.clean, divisions)
             .select(*LINE_ID, "division_key", "season_style"))
@@ -170,7 +170,7 @@ def map_division_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unmapped_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the whole feed checked against dimensions built from files before 2015."""
-    p = _pipeline(spark, base_dir)
+    p = _pipeline(spark, base_dir).staged()
     early = p.clean.filter(F.col("delivered_at") < F.lit(EARLY_CUTOFF))
     return dimensions.unmapped_keys(p.clean, dimensions.dim_team(early),
                                     dimensions.dim_division(early, p.tables.league_register))
@@ -188,13 +188,13 @@ def season_label(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fact_matches(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = _pipeline(spark, base_dir)
+    p = _pipeline(spark, base_dir).staged()
     return dimensions.fact_matches(p.stored, dimensions.dim_team(p.stored),
                                    dimensions.dim_division(p.clean, p.tables.league_register))
 
 
 def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = _pipeline(spark, base_dir)
+    p = _pipeline(spark, base_dir).staged()
     teams = dimensions.dim_team(p.stored)
     divisions = dimensions.dim_division(p.clean, p.tables.league_register)
     fact = dimensions.fact_matches(p.stored, teams, divisions)

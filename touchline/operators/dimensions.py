@@ -287,3 +287,54 @@ SELECT s.match_id, CAST(year(s.match_date) * 10000 + month(s.match_date) * 100 +
   {_SQL_FACT_MEASURES}
 FROM stored s JOIN dim_division d ON d.division_name = s.division_name
   JOIN dim_team h ON h.team_name = s.home_team JOIN dim_team a ON a.team_name = s.away_team"""
+
+LIST_TEAMS_SQL = DIM_TEAM_SQL
+
+_FACT_CTES = FACT_MATCHES_SQL.split("\nSELECT s.match_id", 1)[0]
+_FACT_SELECT = "SELECT s.match_id" + FACT_MATCHES_SQL.split("\nSELECT s.match_id", 1)[1]
+
+
+def _sql_rule(table: str, rule: str, condition: str) -> str:
+    return f"SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) FILTER (WHERE {condition}) AS violations FROM {table}"
+
+
+def _sql_unique(table: str, cols: list[str]) -> str:
+    keys = ", ".join(cols)
+    return (f"SELECT '{table}' AS table_name, 'unique:{','.join(cols)}' AS rule, "
+            f"CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS violations FROM (SELECT {keys}, count(*) AS n FROM {table} GROUP BY {keys})")
+
+
+def _sql_fk(col: str, dim: str, dim_col: str) -> str:
+    return (f"SELECT 'fact_matches' AS table_name, 'fk:{col}' AS rule, count(*) AS violations FROM fact_matches f "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{dim_col} = f.{col})")
+
+
+_RULES = (
+    [_sql_rule("dim_team", f"not_null:{c}", f"{c} IS NULL") for c in ["team_key", "team_name"]]
+    + [_sql_rule("dim_team", "max_length:team_name", f"length(team_name) > {MAX_TEAM_NAME}")]
+    + [_sql_rule("dim_date", f"not_null:{c}", f"{c} IS NULL") for c in ["date_key", "full_date", "month", "quarter"]]
+    + [_sql_rule("dim_division", f"not_null:{c}", f"{c} IS NULL") for c in ["division_key", "division_name",
+                                                                             "season_style"]]
+    + [_sql_rule("dim_division", "max_length:division_name", f"length(division_name) > {MAX_DIVISION_NAME}"),
+       _sql_rule("dim_division", "max_length:season_style", f"length(season_style) > {MAX_SEASON_STYLE}")]
+    + [_sql_rule("fact_matches", f"not_null:{c}", f"{c} IS NULL") for c in
+       ["match_id", "date_key", "season", "division_key", "home_team_key", "away_team_key"]]
+    + [_sql_rule("fact_matches", "max_length:season", f"length(season) > {MAX_SEASON}"),
+       _sql_rule("fact_matches", "max_length:ft_result", f"length(ft_result) > {MAX_RESULT}"),
+       _sql_rule("fact_matches", "max_length:ht_result", f"length(ht_result) > {MAX_RESULT}")]
+    + [_sql_rule("fact_matches", f"range:{c}", f"abs({c}) >= {RATING_LIMIT}") for c in RATING_COLUMNS]
+    + [_sql_unique("dim_team", ["team_key"]), _sql_unique("dim_team", ["team_name"]),
+       _sql_unique("dim_date", ["date_key"]), _sql_unique("dim_date", ["full_date"]),
+       _sql_unique("dim_division", ["division_key"]), _sql_unique("dim_division", ["division_name"]),
+       _sql_unique("fact_matches", ["match_id"]),
+       _sql_unique("fact_matches", ["date_key", "home_team_key", "away_team_key"])]
+    + [_sql_fk("date_key", "dim_date", "date_key"), _sql_fk("division_key", "dim_division", "division_key"),
+       _sql_fk("home_team_key", "dim_team", "team_key"), _sql_fk("away_team_key", "dim_team", "team_key")]
+)
+
+CONSTRAINT_VIOLATIONS_SQL = (_FACT_CTES + ",\nfact_matches AS (" + _FACT_SELECT + "),\n"
+                             + "dim_date AS (SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, "
+                             + "CAST(d AS DATE) AS full_date, CAST(month(d) AS INTEGER) AS month, "
+                             + "CAST(quarter(d) AS INTEGER) AS quarter FROM (SELECT unnest(generate_series("
+                             + "min(match_date), max(match_date), INTERVAL 1 DAY)) AS d FROM clean))\n"
+                             + "\nUNION ALL\n".join(_RULES))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import cleaning, matches
 from touchline.operators.cleaning import DEFAULT_AS_OF
+from touchline.session import materialize
 from touchline.sources.feed import FeedTables, with_source_position
 
 
@@ -52,3 +53,16 @@ class MatchPipeline:
     @cached_property
     def team_rows(self) -> DataFrame:
         return matches.team_matches(self.stored)
+
+    def staged(self) -> "MatchPipeline":
+        """A pipeline whose clean rows and stored matches are written once and read back.
+
+        For jobs that use them several times: each later use reads the written
+        tables instead of cleaning and deduplicating the feed again.
+        """
+        out = MatchPipeline(self.tables, self.as_of, self.repairs)
+        out.__dict__["ranked_files"] = self.ranked_files
+        out.__dict__["clean"] = materialize(self.clean, "clean")
+        out.__dict__["stored"] = materialize(matches.stored_matches(out.clean, self.tables.league_register),
+                                             "stored")
+        return out
