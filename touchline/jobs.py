@@ -35,36 +35,44 @@ def clean_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of missing values per feed column on the raw feed (NaN counts as missing for ratings)."""
     return cleaning.null_profile(read_match_feed(spark, base_dir))
 
 
 def drop_incomplete(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows with all six mandatory fields present, unchanged."""
     return cleaning.drop_incomplete(read_match_feed(spark, base_dir)).select(*LINE_ID, *MANDATORY_COLUMNS)
 
 
 def trim_team_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both team names of every feed row with Unicode white space stripped from both ends."""
     return cleaning.trim_team_names(read_match_feed(spark, base_dir)).select(*LINE_ID, "home_team", "away_team")
 
 
 def repair_team_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both team names of every feed row trimmed and with known misspellings replaced."""
     return cleaning.clean_names_only(read_match_feed(spark, base_dir))
 
 
 def non_ascii_teams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct cleaned team names that still hold non-ASCII characters (a warning list)."""
     return cleaning.non_ascii_teams(read_match_feed(spark, base_dir))
 
 
 def drop_negative_goals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows with both full-time scores zero or more."""
     return (cleaning.drop_negative_goals(read_match_feed(spark, base_dir))
             .select(*LINE_ID, "ft_home_goals", "ft_away_goals"))
 
 
 def drop_future_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows whose date parses as yyyy-MM-dd and is not after the cut-off, with the date."""
     return (cleaning.drop_future_dates(read_match_feed(spark, base_dir), cleaning.DEFAULT_AS_OF)
             .select(*LINE_ID, "match_date"))
 
 
 def cleaning_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows in, out and dropped at each of the three row filters, in order."""
     return cleaning.cleaning_funnel(read_match_feed(spark, base_dir))
 
 
@@ -76,54 +84,67 @@ def stored_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def team_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stored match from each side, with that side's goals, result, points and statistics."""
     return _pipeline(spark, base_dir).team_rows.select(*TEAM_MATCH_COLUMNS)
 
 
 def avg_goals_per_team(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team: matches and mean goals scored, conceded and in total."""
     return views.avg_goals_per_team(_pipeline(spark, base_dir).team_rows)
 
 
 def win_ratio_per_team(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team: share of matches won, from the recorded result."""
     return views.win_ratio_per_team(_pipeline(spark, base_dir).team_rows)
 
 
 def division_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per division: stored matches and mean goals per match."""
     return views.division_stats(_pipeline(spark, base_dir).stored)
 
 
 def team_elo_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team and calendar month: mean pre-match rating, exactly rounded to 2 decimals."""
     return views.team_elo_trend(_pipeline(spark, base_dir).team_rows)
 
 
 def team_shooting_efficiency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team: shot totals and on-target share over matches with both recorded."""
     return views.team_shooting_efficiency(_pipeline(spark, base_dir).team_rows)
 
 
 def team_aggressiveness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team: foul and card totals and a discipline score over fully recorded matches."""
     return views.team_aggressiveness(_pipeline(spark, base_dir).team_rows)
 
 
 def team_scoring_efficiency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team: goals per shot and per shot on target, each over its own recorded matches."""
     return views.team_scoring_efficiency(_pipeline(spark, base_dir).team_rows)
 
 
 def team_goal_difference(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ordered (home, away) pair: summed goal difference."""
     return views.team_goal_difference(_pipeline(spark, base_dir).stored)
 
 
 def team_season_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per season, division and team: wins and goals, each ranked within season and division."""
     return views.team_season_ranking(_pipeline(spark, base_dir).team_rows)
 
 
 def team_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team and match: points and goals with running sums through the season."""
     return views.team_running_totals(_pipeline(spark, base_dir).team_rows)
 
 
 def team_mom_goals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Goals per team, season and month, with the directly preceding month's goals and change."""
     return views.team_mom_goals(_pipeline(spark, base_dir).team_rows)
 
 
 def team_performance_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team: win ratio and a performance tier (Insufficient Data, High, Mid, Low)."""
     return views.team_performance_tier(_pipeline(spark, base_dir).team_rows)
 
 
@@ -134,6 +155,7 @@ EARLY_CUTOFF = dt.datetime(2015, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def dim_team(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The team dimension: keys by first appearance, home names first."""
     return dimensions.dim_team(_pipeline(spark, base_dir).staged().clean)
 
 
@@ -143,25 +165,30 @@ def list_teams(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_division(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The division dimension: keys by first appearance and the stored season style."""
     p = _pipeline(spark, base_dir)
     return dimensions.dim_division(p.clean, p.tables.league_register)
 
 
 def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The calendar dimension: every day from the first to the last clean match date."""
     return dimensions.dim_date(_pipeline(spark, base_dir).clean)
 
 
 def assign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Team keys given file by file in delivery order, with the file that gave each key."""
     return dimensions.assign_team_keys_by_batch(_pipeline(spark, base_dir).clean)
 
 
 def map_team_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Home and away team keys for every clean row."""
     p = _pipeline(spark, base_dir).staged()
     return (dimensions.map_team_keys(p.clean, dimensions.dim_team(p.stored))
             .select(*LINE_ID, "home_team_key", "away_team_key"))
 
 
 def map_division_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Division key and stored season style for every clean row."""
     p = _pipeline(spark, base_dir).staged()
     divisions = dimensions.dim_division(p.clean, p.tables.league_register)
     return (dimensions.map_division_keys(p.clean, divisions)
@@ -177,23 +204,27 @@ def unmapped_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def date_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The yyyyMMdd day key of every clean row."""
     clean = _pipeline(spark, base_dir).clean
     return clean.select(*LINE_ID, "match_date", dates.date_key("match_date").alias("date_key"))
 
 
 def season_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The season of every clean row, from its division's season style."""
     p = _pipeline(spark, base_dir)
     labelled = matches.with_season(p.clean, p.tables.league_register)
     return labelled.select(*LINE_ID, "division_name", "match_date", "season_style", "season")
 
 
 def fact_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The match fact in key form: dimension keys, season and all measures."""
     p = _pipeline(spark, base_dir).staged()
     return dimensions.fact_matches(p.stored, dimensions.dim_team(p.stored),
                                    dimensions.dim_division(p.clean, p.tables.league_register))
 
 
 def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit of the four built tables against NOT NULL, key, unique, FK, length and range rules."""
     p = _pipeline(spark, base_dir).staged()
     teams = dimensions.dim_team(p.stored)
     divisions = dimensions.dim_division(p.clean, p.tables.league_register)
@@ -212,22 +243,27 @@ def rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def conflicting_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ignored lines that repeat a stored match with different content (corrections, other divisions)."""
     return audits.conflicting_duplicates(_pipeline(spark, base_dir).clean)
 
 
 def self_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored matches in which a team is recorded as playing itself."""
     return audits.self_matches(_pipeline(spark, base_dir).stored)
 
 
 def score_consistency_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored matches whose recorded values contradict each other, one row per issue."""
     return audits.score_consistency_audit(_pipeline(spark, base_dir).stored)
 
 
 def late_arriving_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored matches whose line arrived more than 30 days after the match."""
     return audits.late_arriving_matches(_pipeline(spark, base_dir).stored)
 
 
 def feed_batch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivered file: lines read, dropped by each rule, clean, stored and duplicate."""
     p = _pipeline(spark, base_dir)
     return audits.feed_batch_audit(p.ordered_feed, p.stored, p.as_of)
 
@@ -235,34 +271,42 @@ def feed_batch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- league reports -------------------------------------------------------------
 
 def coverage_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per season and division: share of stored matches with each measure recorded."""
     return league.coverage_by_season(_pipeline(spark, base_dir).stored)
 
 
 def division_season_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per season and division: matches, teams, goals and the home/draw/away split."""
     return league.division_season_summary(_pipeline(spark, base_dir).stored)
 
 
 def season_standings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """League table per season and division with positions."""
     return league.season_standings(_pipeline(spark, base_dir).team_rows)
 
 
 def head_to_head_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per unordered pair of teams: meetings, wins of each, draws and goals of each."""
     return league.head_to_head_records(_pipeline(spark, base_dir).stored)
 
 
 def team_win_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team: longest run of consecutive wins with its first and last dates."""
     return league.team_win_streaks(_pipeline(spark, base_dir).team_rows)
 
 
 def team_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One summary row per team from the per-team views."""
     return league.team_profile(_pipeline(spark, base_dir).team_rows)
 
 
 def league_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline figures: matches, teams, divisions, mean goals per match."""
     return league.league_kpis(_pipeline(spark, base_dir).stored)
 
 
 def division_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Division statistics with each division's share of all stored matches."""
     return league.division_share(views.division_stats(_pipeline(spark, base_dir).stored))
 
 
@@ -272,35 +316,43 @@ SLICE_SEASONS = ["2019-20", "2020-21"]
 
 
 def team_season_slice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Season ranking rows of chosen teams and seasons, ranks from the full ranking."""
     ranking = views.team_season_ranking(_pipeline(spark, base_dir).team_rows)
     return league.team_season_slice(ranking, SLICE_TEAMS, SLICE_SEASONS)
 
 
 def tier_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of teams in each performance tier."""
     return league.tier_breakdown(views.team_performance_tier(_pipeline(spark, base_dir).team_rows))
 
 
 def top_aggressive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 most aggressive teams among those with enough card data."""
     return league.top_aggressive(views.team_aggressiveness(_pipeline(spark, base_dir).team_rows))
 
 
 def top_elo(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 highest monthly mean ratings."""
     return league.top_elo(views.team_elo_trend(_pipeline(spark, base_dir).team_rows))
 
 
 def top_finishers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 best goals-per-shot teams among those with enough shot data."""
     return league.top_finishers(views.team_scoring_efficiency(_pipeline(spark, base_dir).team_rows))
 
 
 def top_shooting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 teams with most shots among those with enough shot data, with accuracy."""
     return league.top_shooting(views.team_shooting_efficiency(_pipeline(spark, base_dir).team_rows))
 
 
 def top_win_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 best win ratios."""
     return league.top_win_ratio(views.win_ratio_per_team(_pipeline(spark, base_dir).team_rows))
 
 
 def top_rivalries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 most one-sided ordered pairings by absolute goal difference."""
     return league.top_rivalries(views.team_goal_difference(_pipeline(spark, base_dir).stored))
 
 
@@ -309,6 +361,7 @@ DEFAULT_DIVISION = "EN1"
 
 
 def matches_in_division(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored matches of division EN1 (exact code)."""
     stored = _pipeline(spark, base_dir).stored
     return stored.filter(F.col("division_name") == DEFAULT_DIVISION).select(
         "match_id", "match_date", "season", "division_name", "home_team", "away_team",
@@ -316,30 +369,36 @@ def matches_in_division(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def matches_missing_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored matches with no home full-time score; empty after cleaning."""
     stored = _pipeline(spark, base_dir).stored
     return stored.filter(F.col("ft_home_goals").isNull()).select(
         "match_id", "match_date", "home_team", "away_team", "ft_home_goals", "ft_away_goals")
 
 
 def team_home_away_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team: home and away records side by side and the points-per-match gap."""
     return league.team_home_away_split(_pipeline(spark, base_dir).team_rows)
 
 
 def division_discipline_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per division and season: cards and fouls per match over fully recorded matches."""
     return league.division_discipline_trend(_pipeline(spark, base_dir).stored)
 
 
 # --- approximate and predictive -----------------------------------------------------
 
 def approx_distinct_teams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per season and division: exact matches and estimated distinct teams (HyperLogLog++)."""
     return approx.approx_distinct_teams(_pipeline(spark, base_dir).stored)
 
 
 def approx_goal_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per division: approximate median, 90th and 99th percentile of total goals."""
     return approx.approx_goal_quantiles(_pipeline(spark, base_dir).stored)
 
 
 def result_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Home, draw and away probabilities for 2020 on, from a model trained on earlier matches."""
     return prediction.result_model(_pipeline(spark, base_dir).stored)
 
 
@@ -385,14 +444,17 @@ def incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- uploaded CSV files ------------------------------------------------------------------
 
 def normalize_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header fields of each uploaded CSV file with their normalised names."""
     return csv_upload.normalize_columns(read_table(spark, base_dir, "feed_lines"))
 
 
 def header_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per uploaded file: missing and repeated feed columns and whether it is accepted."""
     return csv_upload.header_validation(read_table(spark, base_dir, "feed_lines"))
 
 
 def scan_matches_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data lines of accepted uploaded files, typed as match_feed rows."""
     return csv_upload.scan_matches_csv(read_table(spark, base_dir, "feed_lines"))
 
 
