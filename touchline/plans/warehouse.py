@@ -41,6 +41,8 @@ def _stage(label: str):
     log.info("%s took %.2fs", label, time.time() - start)
 
 TABLES = ("dim_team", "dim_date", "dim_division", "fact_matches")
+# Folder of the load's report tables, next to the warehouse tables.
+REPORTS = "_reports"
 
 SCHEMAS = {
     "dim_team": "team_key int, team_name string",
@@ -188,9 +190,14 @@ def load_warehouse(spark: SparkSession, pipeline: MatchPipeline, root: str, appe
     with _stage("writes"):
         for name, df in (("dim_team", new_teams), ("dim_division", new_divisions), ("dim_date", new_dates),
                          ("fact_matches", new_fact)):
+            inserted[name] = df.count()
             wh.append(name, df)
-            inserted[name] = wh.table(name).count()
-    log.info("tables after load: %s", inserted)
+    log.info("rows inserted: %s", inserted)
+    with _stage("non-ASCII name report"):
+        report = wh.path(f"{REPORTS}/non_ascii_teams")
+        cleaning.non_ascii_teams(pipeline.tables.match_feed, pipeline.repairs).write.mode("overwrite").parquet(report)
+        log.warning("team names with non-ASCII characters: %d (listed in %s)",
+                    spark.read.parquet(report).count(), report)
     publish_views(spark, stored_from_tables(wh))
     return LoadResult(state, skipped=False, inserted=inserted, metrics=metrics)
 

@@ -53,8 +53,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     at least one partition per core are returned unchanged, so a large feed is
     never shuffled just to be read.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) read the scan as it is
+        return df
+    if partitions < cores:
         # Hash on the row's index in its file: no sort, and exact copies spread out.
         return df.repartition(cores, F.col("_metadata.row_index"))
     return df
