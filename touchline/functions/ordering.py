@@ -21,16 +21,22 @@ LINE_SLOTS = 1 << 31
 
 def dense_number(df: DataFrame, order_cols: list[Column | str], bucket_value: Column,
                  key_name: str, start: int = 1, buckets: int | None = None,
-                 key_type: str = "long") -> DataFrame:
+                 key_type: str = "long", stage_input: bool = True) -> DataFrame:
     """Add `key_name`: start, start+1, ... along the total order of `order_cols`.
 
     `bucket_value` is a numeric expression that never decreases along the order
     (it may tie); rows are bucketed by its quantiles. Rows tied on every order
-    column get distinct numbers in no defined order.
+    column get distinct numbers in no defined order. The input is read three
+    times (quantiles, bucket counts, numbering), so by default it is written to
+    the work folder once; pass stage_input=False when it is a cheap scan.
     """
+    from touchline.session import materialize
+
     spark = df.sparkSession
     n = buckets or shuffle_partitions(spark)
     staged = df.withColumn("__bucket_value", bucket_value.cast("double"))
+    if stage_input:
+        staged = materialize(staged, "numbering")
     bounds: list[float] = []
     if n > 1:
         probs = [i / n for i in range(1, n)]

@@ -57,12 +57,22 @@ class MatchPipeline:
     def staged(self) -> "MatchPipeline":
         """A pipeline whose clean rows and stored matches are written once and read back.
 
-        For jobs that use them several times: each later use reads the written
-        tables instead of cleaning and deduplicating the feed again.
+        For jobs that use them several times: each table is written on first
+        use, and later uses read it instead of cleaning and deduplicating the
+        feed again.
         """
-        out = MatchPipeline(self.tables, self.as_of, self.repairs)
+        out = StagedPipeline(self.tables, self.as_of, self.repairs)
         out.__dict__["ranked_files"] = self.ranked_files
-        out.__dict__["clean"] = materialize(self.clean, "clean")
-        out.__dict__["stored"] = materialize(matches.stored_matches(out.clean, self.tables.league_register),
-                                             "stored")
         return out
+
+
+class StagedPipeline(MatchPipeline):
+    """MatchPipeline that writes clean rows and stored matches to the work folder on first use."""
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        return materialize(cleaning.clean_matches(self.ordered_feed, self.as_of, self.repairs), "clean")
+
+    @cached_property
+    def stored(self) -> DataFrame:
+        return materialize(matches.stored_matches(self.clean, self.tables.league_register), "stored")

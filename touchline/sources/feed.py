@@ -81,7 +81,7 @@ def rank_files(feed_files: DataFrame) -> DataFrame:
     """feed_id, delivered_at and file_rank: 1, 2, ... by (delivered_at, feed_id)."""
     files = feed_files.select("feed_id", "delivered_at")
     return dense_number(files, ["delivered_at", "feed_id"], F.unix_micros("delivered_at"),
-                        "file_rank")
+                        "file_rank", stage_input=False)
 
 
 def with_source_position(feed: DataFrame, ranked_files: DataFrame) -> DataFrame:
