@@ -8,6 +8,7 @@ They are what a scheduler or notebook calls; the logic lives in the operators.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from touchline.plans.pipeline import MatchPipeline
 from touchline.sources import csv_upload
 from touchline.sources.feed import FEED_COLUMNS, LINE_ID, FeedTables, read_match_feed, read_table
 
+log = logging.getLogger(__name__)
+
 
 def _pipeline(spark: SparkSession, base_dir: str, **kw) -> MatchPipeline:
     return MatchPipeline.from_dir(spark, base_dir, **kw)
@@ -29,11 +32,30 @@ def _pipeline(spark: SparkSession, base_dir: str, **kw) -> MatchPipeline:
 # --- cleaning ---------------------------------------------------------------
 
 def clean_matches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All feed rows that pass the cleaning chain, with the 30 feed columns."""
+    """All feed rows that pass the cleaning chain, with the 30 feed columns.
+
+    Before returning, it reports on the raw feed: the null profile and the
+    funnel are logged (28 and 3 rows), and the non-ASCII team names are
+    written as a report table under the work folder.
+    """
     feed = read_match_feed(spark, base_dir)
+    report_cleaning(spark, feed)
     return cleaning.clean_matches(feed).select(*LINE_ID, *FEED_COLUMNS)
 
 
+def report_cleaning(spark: SparkSession, feed: DataFrame) -> str:
+    """Log the null profile and funnel of a raw feed, write its non-ASCII names; return the report folder."""
+    profile = [(r.column_name, r.null_count, r.null_pct) for r in cleaning.null_profile(feed).collect()]
+    log.info("null profile (column, NULLs, percent): %s", profile)
+    funnel = [tuple(r) for r in cleaning.cleaning_funnel(feed).collect()]
+    log.info("cleaning funnel (stage, in, out, dropped): %s", funnel)
+    out = warehouse.fresh_root(spark, "cleaning-report")
+    cleaning.non_ascii_teams(feed).write.parquet(f"{out}/non_ascii_teams")
+    log.warning("team names with non-ASCII characters: %d (listed in %s/non_ascii_teams)",
+                spark.read.parquet(f"{out}/non_ascii_teams").count(), out)
+    return out
+
+
 def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of missing values per feed column on the raw feed (NaN counts as missing for ratings)."""
     return cleaning.null_profile(read_match_feed(spark, base_dir))
