@@ -20,7 +20,9 @@ from touchline.operators.matches import STORED_COLUMNS, TEAM_MATCH_COLUMNS
 from touchline.plans import incremental, warehouse
 from touchline.plans.pipeline import MatchPipeline
 from touchline.sources import csv_upload
-from touchline.sources.feed import FEED_COLUMNS, LINE_ID, FeedTables, read_match_feed, read_table
+from touchline.session import materialize
+from touchline.sources.feed import (FEED_COLUMNS, LINE_ID, FeedTables, read_match_feed, read_table,
+                                    spread_small_input)
 
 log = logging.getLogger(__name__)
 
@@ -488,8 +490,9 @@ CSV_LOAD_COLUMNS = ["match_id", "match_date", "season", "division_name", "home_t
 
 def load_warehouse_from_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole load from uploaded CSV text into a new warehouse; return the stored matches."""
-    tables = FeedTables(csv_upload.scan_matches_csv(read_table(spark, base_dir, "feed_lines")),
-                        read_table(spark, base_dir, "feed_files"),
+    # The parsed upload is written once (a raw-rows table) before the load reads it.
+    scanned = materialize(csv_upload.scan_matches_csv(read_table(spark, base_dir, "feed_lines")), "uploaded")
+    tables = FeedTables(spread_small_input(scanned), read_table(spark, base_dir, "feed_files"),
                         read_table(spark, base_dir, "league_register"))
     wh = _loaded_warehouse(spark, MatchPipeline(tables), "warehouse-csv")
     return warehouse.stored_from_tables(wh).select(*CSV_LOAD_COLUMNS)
