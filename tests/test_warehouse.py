@@ -113,3 +113,49 @@ def test_export_by_season_overwrites(spark, small_dir, scratch):
     assert first == second
     assert sum(n for _, n in first) == p.stored.count()
     assert any(d.startswith("season=") for d in os.listdir(out))
+
+
+def _made_up_feed(spark, small_dir, rows):
+    files = spark.createDataFrame([(1, "f", "p", None, 3)], spark.read.parquet(f"{small_dir}/feed_files.parquet").schema)
+    files = files.withColumn("delivered_at", F.current_timestamp())
+    return MatchPipeline(FeedTables(feed_rows(spark, rows), files, spark.read.parquet(f"{small_dir}/league_register.parquet")))
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_excessive_rating_refuses_the_load_and_leaves_no_table(spark, small_dir, scratch, ansi):
+    root = os.path.join(scratch, "wh")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(warehouse.LoadCheckError):
+            warehouse.load_warehouse(spark, _made_up_feed(spark, small_dir, [{"home_elo": 100000.0}]), root)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert warehouse.Warehouse(spark, root).state() == "absent"
+
+
+def test_appending_fills_the_calendar_and_a_new_session_opens_the_warehouse(spark, small_dir, scratch):
+    root = os.path.join(scratch, "wh")
+    yesterday = str(spark.sql("SELECT current_date() - 1").first()[0])
+    tomorrow = str(spark.sql("SELECT current_date() + 1").first()[0])
+    warehouse.load_warehouse(spark, _made_up_feed(spark, small_dir, [{"match_date": "2026-11-04"}]), root)
+    warehouse.load_warehouse(spark, _made_up_feed(
+        spark, small_dir, [{"match_date": yesterday}, {"match_date": tomorrow}]), root, append=True)
+    wh = warehouse.Warehouse(spark, root)
+    assert wh.table("fact_matches").count() == 2  # the match of tomorrow is dropped
+    days = wh.table("dim_date").agg(F.count("*"), F.datediff(F.max("full_date"), F.min("full_date")) + 1).first()
+    assert days[0] == days[1]
+    other = spark.newSession()
+    names = warehouse.open_warehouse(other, root)
+    assert len(names) == 16 and other.sql("SELECT * FROM v_team_season_ranking").count() > 0
+    with pytest.raises(warehouse.PartialWarehouseError):
+        warehouse.open_warehouse(other, os.path.join(scratch, "nowhere"))
+
+
+def test_a_load_stopped_while_making_tables_can_restart(spark, small_dir, scratch):
+    wh = warehouse.Warehouse(spark, os.path.join(scratch, "wh"))
+    incremental._mark(wh, 0, 0)
+    wh.append("dim_team", spark.createDataFrame([], warehouse.SCHEMAS["dim_team"]))
+    feed = _made_up_feed(spark, small_dir, [{}])
+    incremental.incremental_load(spark, feed, wh.root)
+    assert wh.table("fact_matches").count() == 1

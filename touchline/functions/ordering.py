@@ -96,3 +96,16 @@ def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str],
         {name: (F.col(f"__o{i}") + F.col(f"__l{i}")).cast("long") for i, name in enumerate(names)})
     helper = ["__piece"] + [f"__{k}{i}" for k in "vlo" for i in range(len(names))]
     return out.drop(*helper)
+
+
+def competition_rank(df: DataFrame, group_cols: list[str], score_cols: list[str], name: str) -> DataFrame:
+    """Add a rank within each group, best scores first, ties sharing a rank (1, 1, 3).
+
+    Rows are first counted by score, and the ranks computed over the distinct scores and
+    joined back, so a group of any size is never sorted in one task. Scores must not be null.
+    """
+    counts = df.groupBy(*group_cols, *score_cols).agg(F.count(F.lit(1)).alias("__n"))
+    better = (Window.partitionBy(*group_cols).orderBy(*[F.desc(c) for c in score_cols])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = counts.withColumn(name, (F.coalesce(F.sum("__n").over(better), F.lit(0)) + 1).cast("int")).drop("__n")
+    return df.join(ranks, [*group_cols, *score_cols])

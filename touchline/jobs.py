@@ -14,21 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import dates
-from touchline.operators import approx, audits, cleaning, dimensions, league, matches, prediction, views
+from touchline.operators import approx, audits, cleaning, dimensions, league, matches, prediction, timeline, views
 from touchline.operators.cleaning import MANDATORY_COLUMNS
 from touchline.operators.matches import STORED_COLUMNS, TEAM_MATCH_COLUMNS
 from touchline.plans import incremental, warehouse
 from touchline.plans.pipeline import MatchPipeline
 from touchline.sources import csv_upload
 from touchline.session import materialize
-from touchline.sources.feed import (FEED_COLUMNS, LINE_ID, FeedTables, read_match_feed, read_table,
-                                    spread_small_input)
+from touchline.sources.feed import (FEED_COLUMNS, LINE_ID, FeedTables, read_match_feed, read_table)
 
 log = logging.getLogger(__name__)
 
 
 def _pipeline(spark: SparkSession, base_dir: str, **kw) -> MatchPipeline:
-    return MatchPipeline.from_dir(spark, base_dir, **kw)
+    return MatchPipeline.from_dir(spark, base_dir, cleaning.REPORT_AS_OF, **kw)
 
 
 # --- cleaning ---------------------------------------------------------------
@@ -42,14 +41,14 @@ def clean_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     feed = read_match_feed(spark, base_dir)
     report_cleaning(spark, feed)
-    return cleaning.clean_matches(feed).select(*LINE_ID, *FEED_COLUMNS)
+    return cleaning.clean_matches(feed, cleaning.REPORT_AS_OF).select(*LINE_ID, *FEED_COLUMNS)
 
 
 def report_cleaning(spark: SparkSession, feed: DataFrame) -> str:
     """Log the null profile and funnel of a raw feed, write its non-ASCII names; return the report folder."""
     profile = [(r.column_name, r.null_count, r.null_pct) for r in cleaning.null_profile(feed).collect()]
     log.info("null profile (column, NULLs, percent): %s", profile)
-    funnel = [tuple(r) for r in cleaning.cleaning_funnel(feed).collect()]
+    funnel = [tuple(r) for r in cleaning.cleaning_funnel(feed, cleaning.REPORT_AS_OF).collect()]
     log.info("cleaning funnel (stage, in, out, dropped): %s", funnel)
     out = warehouse.fresh_root(spark, "cleaning-report")
     cleaning.non_ascii_teams(feed).write.parquet(f"{out}/non_ascii_teams")
@@ -91,13 +90,13 @@ def drop_negative_goals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_future_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed rows whose date parses as yyyy-MM-dd and is not after the cut-off, with the date."""
-    return (cleaning.drop_future_dates(read_match_feed(spark, base_dir), cleaning.DEFAULT_AS_OF)
+    return (cleaning.drop_future_dates(read_match_feed(spark, base_dir), cleaning.REPORT_AS_OF)
             .select(*LINE_ID, "match_date"))
 
 
 def cleaning_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows in, out and dropped at each of the three row filters, in order."""
-    return cleaning.cleaning_funnel(read_match_feed(spark, base_dir))
+    return cleaning.cleaning_funnel(read_match_feed(spark, base_dir), cleaning.REPORT_AS_OF)
 
 
 # --- stored matches and views ---------------------------------------------
@@ -250,9 +249,11 @@ def fact_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit of the four built tables against NOT NULL, key, unique, FK, length and range rules."""
     p = _pipeline(spark, base_dir).staged()
-    teams = dimensions.dim_team(p.stored)
+    # Ratings stay doubles here: values too large for the fact's decimals are to be counted.
+    stored = materialize(matches.stored_matches(p.clean, p.tables.league_register, "double"), "stored")
+    teams = dimensions.dim_team(stored)
     divisions = dimensions.dim_division(p.clean, p.tables.league_register)
-    fact = dimensions.fact_matches(p.stored, teams, divisions)
+    fact = materialize(dimensions.fact_matches(stored, teams, divisions), "fact")
     return dimensions.constraint_violations(teams, dimensions.dim_date(p.clean), divisions, fact)
 
 
@@ -426,6 +427,16 @@ def result_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return prediction.result_model(_pipeline(spark, base_dir).stored)
 
 
+def season_form_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Form guide: each team's points from its last five matches before every match date of a season."""
+    return timeline.season_form_table(_pipeline(spark, base_dir).team_rows)
+
+
+def rating_change_per_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each team's rating before a match against its next recorded rating."""
+    return timeline.rating_change_per_match(_pipeline(spark, base_dir).team_rows)
+
+
 # --- warehouse loads ------------------------------------------------------------------
 
 def _loaded_warehouse(spark: SparkSession, pipeline: MatchPipeline, prefix: str) -> warehouse.Warehouse:
@@ -442,8 +453,18 @@ def load_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load, then register the twelve views by name; return the published names."""
+    _loaded_warehouse(spark, _pipeline(spark, base_dir), "warehouse")
+    return spark.sql("SHOW VIEWS").where(F.col("viewName").isin(views.VIEW_NAMES)).select(
+        F.col("viewName").alias("view_name"))
+
+
+def open_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load once, open the warehouse in a new session by its location alone, and count the rows behind each name."""
     wh = _loaded_warehouse(spark, _pipeline(spark, base_dir), "warehouse")
-    return warehouse.publish_views(spark, warehouse.stored_from_tables(wh))
+    other = spark.newSession()
+    names = warehouse.open_warehouse(other, wh.root)
+    counts = [(name, kind, other.table(name).count()) for name, kind in names.items()]
+    return spark.createDataFrame(counts, "name string, kind string, rows bigint")
 
 
 def export_fact_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -452,16 +473,11 @@ def export_fact_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse.export_fact_by_season(_pipeline(spark, base_dir).stored, out)
 
 
-# Files per incremental step used by the named job; a step of one file is the
-# file-at-a-time load and gives the same rows and ids.
-INCREMENTAL_FILES_PER_STEP = 8
-
-
 def incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the feed file by file (in steps) into a new warehouse; return the stored lines."""
+    """Load the feed file by file into a new warehouse; return the stored lines."""
     p = _pipeline(spark, base_dir)
     root = warehouse.fresh_root(spark, "incremental")
-    incremental.incremental_load(spark, p, root, files_per_step=INCREMENTAL_FILES_PER_STEP)
+    incremental.incremental_load(spark, p, root)
     return incremental.stored_with_lines(warehouse.Warehouse(spark, root), p.ranked_files)
 
 
@@ -492,7 +508,7 @@ def load_warehouse_from_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole load from uploaded CSV text into a new warehouse; return the stored matches."""
     # The parsed upload is written once (a raw-rows table) before the load reads it.
     scanned = materialize(csv_upload.scan_matches_csv(read_table(spark, base_dir, "feed_lines")), "uploaded")
-    tables = FeedTables(spread_small_input(scanned), read_table(spark, base_dir, "feed_files"),
+    tables = FeedTables(scanned, read_table(spark, base_dir, "feed_files"),
                         read_table(spark, base_dir, "league_register"))
-    wh = _loaded_warehouse(spark, MatchPipeline(tables), "warehouse-csv")
+    wh = _loaded_warehouse(spark, MatchPipeline(tables, cleaning.REPORT_AS_OF), "warehouse-csv")
     return warehouse.stored_from_tables(wh).select(*CSV_LOAD_COLUMNS)

@@ -21,7 +21,7 @@ from touchline.sources.feed import FEED_COLUMNS, LINE_ID, RATING_COLUMNS
 
 MANDATORY_COLUMNS = ["match_date", "home_team", "away_team", "ft_home_goals", "ft_away_goals", "ft_result"]
 STAGES = ["drop_incomplete", "drop_negative_goals", "drop_future_dates"]
-DEFAULT_AS_OF = "2025-12-31"
+REPORT_AS_OF = "2025-12-31"
 
 
 def is_complete() -> Column:
@@ -72,7 +72,7 @@ def ratings_nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in RATING_COLUMNS})
 
 
-def clean_matches(df: DataFrame, as_of=DEFAULT_AS_OF,
+def clean_matches(df: DataFrame, as_of=None,
                   repairs: Mapping[str, str] | None = None) -> DataFrame:
     """The whole chain; extra input columns (such as source order) pass through."""
     trimmed = drop_incomplete(df).withColumns({
@@ -82,7 +82,7 @@ def clean_matches(df: DataFrame, as_of=DEFAULT_AS_OF,
     return ratings_nan_to_null(drop_future_dates(drop_negative_goals(trimmed), as_of))
 
 
-def clean_with_metrics(df: DataFrame, as_of=DEFAULT_AS_OF,
+def clean_with_metrics(df: DataFrame, as_of=None,
                        repairs: Mapping[str, str] | None = None) -> tuple[DataFrame, Observation]:
     """clean_matches, observing the null profile and funnel counts of the same pass.
 
@@ -91,7 +91,7 @@ def clean_with_metrics(df: DataFrame, as_of=DEFAULT_AS_OF,
     """
     obs = Observation("feed_cleaning")
     missing = {f"null:{c}": F.count_if(_missing(c)) for c in FEED_COLUMNS}
-    funnel = _funnel_counts()
+    funnel = _funnel_counts(as_of)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"),
                           *[v.alias(k) for k, v in missing.items()],
                           *[v.alias(k) for k, v in funnel.items()])
@@ -114,7 +114,7 @@ def _missing(c: str) -> Column:
     return F.col(c).isNull()
 
 
-def _funnel_counts(as_of=DEFAULT_AS_OF) -> dict[str, Column]:
+def _funnel_counts(as_of=None) -> dict[str, Column]:
     first = is_complete()
     second = first & has_no_negative_goals()
     third = second & has_valid_date(as_of)
@@ -134,7 +134,7 @@ def null_profile(df: DataFrame) -> DataFrame:
                     F.try_divide(F.col("null_count") * 100.0, F.col("rows")).alias("null_pct")))
 
 
-def cleaning_funnel(df: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def cleaning_funnel(df: DataFrame, as_of=None) -> DataFrame:
     """Rows in, out and dropped at each row filter, from one aggregate over the feed."""
     kept = _funnel_counts(as_of)
     counts = df.agg(F.count(F.lit(1)).alias("c0"),
@@ -188,7 +188,7 @@ clean AS (
                     CASE WHEN isnan(home_elo) THEN NULL ELSE home_elo END AS home_elo,
                     CASE WHEN isnan(away_elo) THEN NULL ELSE away_elo END AS away_elo)
   FROM named
-  WHERE ft_home_goals >= 0 AND ft_away_goals >= 0 AND {SQL_DATE} <= DATE '{DEFAULT_AS_OF}'
+  WHERE ft_home_goals >= 0 AND ft_away_goals >= 0 AND {SQL_DATE} <= DATE '{REPORT_AS_OF}'
 )"""
 
 CLEAN_MATCHES_SQL = f"""WITH {CLEAN_ROWS_CTES}
@@ -207,7 +207,7 @@ DROP_NEGATIVE_GOALS_SQL = """SELECT feed_id, line_no, ft_home_goals, ft_away_goa
 WHERE ft_home_goals >= 0 AND ft_away_goals >= 0"""
 
 DROP_FUTURE_DATES_SQL = f"""SELECT feed_id, line_no, {SQL_DATE} AS match_date FROM match_feed
-WHERE {SQL_DATE} <= DATE '{DEFAULT_AS_OF}'"""
+WHERE {SQL_DATE} <= DATE '{REPORT_AS_OF}'"""
 
 NON_ASCII_TEAMS_SQL = f"""SELECT DISTINCT team_name FROM (
   SELECT {SQL_HOME} AS team_name FROM match_feed WHERE {SQL_COMPLETE}
@@ -227,7 +227,7 @@ CLEANING_FUNNEL_SQL = f"""WITH c AS (
          count(*) FILTER (WHERE {SQL_COMPLETE}) AS c1,
          count(*) FILTER (WHERE {SQL_COMPLETE} AND ft_home_goals >= 0 AND ft_away_goals >= 0) AS c2,
          count(*) FILTER (WHERE {SQL_COMPLETE} AND ft_home_goals >= 0 AND ft_away_goals >= 0
-                          AND {SQL_DATE} <= DATE '{DEFAULT_AS_OF}') AS c3
+                          AND {SQL_DATE} <= DATE '{REPORT_AS_OF}') AS c3
   FROM match_feed)
 SELECT 'drop_incomplete' AS stage, c0 AS rows_in, c1 AS rows_out, c0 - c1 AS rows_dropped FROM c
 UNION ALL SELECT 'drop_negative_goals', c1, c2, c1 - c2 FROM c

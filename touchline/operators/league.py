@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.ordering import running_sums
+from touchline.functions.ordering import competition_rank, running_sums
 from touchline.functions.ratios import rounded_ratio, sql_rounded_ratio
 from touchline.operators import views as _v
 from touchline.operators.matches import STORED_MATCHES_CTES, TEAM_MATCHES_CTES, one_side
@@ -29,9 +29,8 @@ def season_standings(team_rows: DataFrame) -> DataFrame:
         (F.col("played") - F.col("won") - F.col("drawn")).alias("lost"),
         "goals_for", "goals_against", (F.col("goals_for") - F.col("goals_against")).alias("goal_difference"),
         "points")
-    w = Window.partitionBy("season", "division_name").orderBy(
-        F.desc("points"), F.desc("goal_difference"), F.desc("goals_for"))
-    return table.withColumn("position", F.rank().over(w))
+    ranked = competition_rank(table, ["season", "division_name"], ["points", "goal_difference", "goals_for"], "position")
+    return ranked.select(*table.columns, "position")
 
 
 def head_to_head_records(stored: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def keep_first(df: DataFrame, key: list[str] | None = None, order: list[str] | N
     return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 
-def stored_matches(clean_rows: DataFrame, league_register: DataFrame) -> DataFrame:
+def stored_matches(clean_rows: DataFrame, league_register: DataFrame, rating_type: str = "decimal(7,2)") -> DataFrame:
     """The fact in name form: stored columns plus lineage.
 
     match_id is the kept line's source position: unique, positive, and larger for
@@ -63,7 +63,7 @@ def stored_matches(clean_rows: DataFrame, league_register: DataFrame) -> DataFra
     return kept.select(
         F.col("src_pos").alias("match_id"), "match_date", "season", "division_name",
         "home_team", "away_team",
-        *[F.col(c).cast("decimal(7,2)").alias(c) if c in RATING_COLUMNS else F.col(c) for c in MEASURE_COLUMNS],
+        *[F.col(c).cast(rating_type).alias(c) if c in RATING_COLUMNS else F.col(c) for c in MEASURE_COLUMNS],
         *LINEAGE_COLUMNS)
 
 

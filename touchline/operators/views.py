@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.ordering import running_sums
+from touchline.functions.ordering import competition_rank
 from touchline.functions.ratios import rounded_ratio, sql_rounded_ratio
 from touchline.operators.matches import STORED_MATCHES_CTES, TEAM_MATCHES_CTES, one_side
 
@@ -135,30 +135,36 @@ def team_goal_difference(stored: DataFrame) -> DataFrame:
 def team_season_ranking(team_rows: DataFrame) -> DataFrame:
     """Wins and goals per season, division and team, each ranked within season and division.
 
-    Both ranks share one window partitioning, so the aggregated rows are shuffled once.
+    Ranks are computed over the distinct totals, not over all teams of a division.
     """
     g = one_side(team_rows).groupBy("season", "division_name", "team_name").agg(
         F.count_if("won").alias("total_wins"), _sum0("goals_for").alias("total_goals"))
-    part = Window.partitionBy("season", "division_name")
-    return g.select(
-        "season", "division_name", "team_name", "total_wins",
-        F.rank().over(part.orderBy(F.desc("total_wins"))).alias("win_rank"),
-        "total_goals",
-        F.rank().over(part.orderBy(F.desc("total_goals"))).alias("goal_rank"))
+    division = ["season", "division_name"]
+    ranked = competition_rank(competition_rank(g, division, ["total_wins"], "win_rank"),
+                              division, ["total_goals"], "goal_rank")
+    return ranked.select("season", "division_name", "team_name", "total_wins", "win_rank", "total_goals", "goal_rank")
 
 
 def team_running_totals(team_rows: DataFrame) -> DataFrame:
     """Per team and match: points and goals with running sums through the season.
 
     A team's rows within a season are ordered by date, then by source position.
-    The sums are split over range partitions (see running_sums), so a team with
-    a very large share of all matches is not summed in a single task.
+    Days are summed first and accumulated over the team's days, which the calendar
+    bounds; within a day the team's matches are accumulated on their own.
     """
     rows = one_side(team_rows).select(
         "season", F.col("match_date").alias("full_date"), "team_name", "src_pos",
         F.col("points").alias("points_earned"), F.col("goals_for").alias("goals_scored"))
-    summed = running_sums(rows, ["season", "team_name"], ["full_date", "src_pos"],
-                          {"cumulative_points": F.col("points_earned"), "cumulative_goals": F.col("goals_scored")})
+    day = ["season", "team_name", "full_date"]
+    earlier_days = Window.partitionBy("season", "team_name").orderBy("full_date").rowsBetween(
+        Window.unboundedPreceding, -1)
+    before = (rows.groupBy(*day).agg(F.sum("points_earned").alias("p"), F.sum("goals_scored").alias("g"))
+              .select(*day, *[F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(f"{c}_before") for c in "pg"]))
+    so_far = Window.partitionBy(*day).orderBy("src_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = (rows.withColumns({"p": F.sum("points_earned").over(so_far), "g": F.sum("goals_scored").over(so_far)})
+              .join(before, day)
+              .withColumns({"cumulative_points": F.col("p") + F.col("p_before"),
+                            "cumulative_goals": F.col("g") + F.col("g_before")}))
     return summed.select("season", "full_date", "team_name", "points_earned", "goals_scored",
                          "cumulative_points", "cumulative_goals")
 

@@ -12,7 +12,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import cleaning, matches
-from touchline.operators.cleaning import DEFAULT_AS_OF
 from touchline.session import materialize
 from touchline.sources.feed import FeedTables, with_source_position
 
@@ -20,14 +19,14 @@ from touchline.sources.feed import FeedTables, with_source_position
 class MatchPipeline:
     """Feed tables -> ordered feed -> clean rows -> stored matches -> team rows."""
 
-    def __init__(self, tables: FeedTables, as_of=DEFAULT_AS_OF,
+    def __init__(self, tables: FeedTables, as_of=None,
                  repairs: Mapping[str, str] | None = None):
         self.tables = tables
         self.as_of = as_of
         self.repairs = repairs
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+    def from_dir(cls, spark: SparkSession, base_dir: str, as_of=None,
                  repairs: Mapping[str, str] | None = None, with_row_uid: bool = False) -> "MatchPipeline":
         return cls(FeedTables.from_dir(spark, base_dir, with_row_uid), as_of, repairs)
 

@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.dates import date_key
 from touchline.functions.ordering import dense_number
 from touchline.operators import cleaning, dimensions, views
 from touchline.operators.dimensions import MAX_DIVISION_NAME, MAX_TEAM_NAME, RATING_LIMIT
@@ -97,6 +98,9 @@ class Warehouse:
             return False
 
     def table(self, name: str) -> DataFrame:
+        """The stored table; no rows if it does not exist yet."""
+        if not self.exists(name):
+            return self.spark.createDataFrame([], SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def state(self) -> str:
@@ -121,16 +125,14 @@ class Warehouse:
                   ).write.mode("append").parquet(self.path(name))
 
 
-def check_limits(stored: DataFrame, divisions: DataFrame) -> dict[str, int]:
-    """Limit violation counts: long names, ratings too large, long division codes."""
-    names = stored.agg(
+def check_limits(clean: DataFrame) -> dict[str, int]:
+    """Limit violation counts over clean rows, before any value is cast to its stored type."""
+    return clean.agg(
         F.count_if((F.length("home_team") > MAX_TEAM_NAME) | (F.length("away_team") > MAX_TEAM_NAME))
         .alias("long_team_names"),
         F.count_if(F.greatest(*[F.abs(F.col(c)) for c in RATING_COLUMNS]) >= RATING_LIMIT)
-        .alias("ratings_out_of_range")).first().asDict()
-    codes = divisions.agg(F.count_if(F.length("division_name") > MAX_DIVISION_NAME)
-                          .alias("long_division_codes")).first().asDict()
-    return {**names, **codes}
+        .alias("ratings_out_of_range"),
+        F.count_if(F.length("division_name") > MAX_DIVISION_NAME).alias("long_division_codes")).first().asDict()
 
 
 def _new_keys(candidates: DataFrame, stored_dim: DataFrame, key: str, name: str, order_col: str) -> DataFrame:
@@ -140,20 +142,46 @@ def _new_keys(candidates: DataFrame, stored_dim: DataFrame, key: str, name: str,
     return dense_number(fresh, [order_col], F.col(order_col), key, start=start, key_type="int")
 
 
+def missing_days(dates: DataFrame, stored_dates: DataFrame) -> DataFrame:
+    """dim_date rows to add so that every day from the first to the last of both tables' dates is there."""
+    span = (dates.select("date_key").unionByName(stored_dates.select("date_key"))
+            .agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi")))
+    days = span.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence(
+        F.to_date(F.col("lo").cast("string"), "yyyyMMdd"), F.to_date(F.col("hi").cast("string"), "yyyyMMdd"),
+        F.expr("INTERVAL 1 DAY"))).alias("full_date"))
+    return (days.select(date_key("full_date").alias("date_key"), "full_date",
+                        F.month("full_date").alias("month"), F.quarter("full_date").alias("quarter"))
+            .join(stored_dates.select("date_key"), "date_key", "left_anti"))
+
+
+def open_warehouse(spark: SparkSession, root: str) -> dict[str, str]:
+    """Make a loaded warehouse's tables and views known by name; return each name with its kind."""
+    wh = Warehouse(spark, root)
+    missing = [t for t in TABLES if not wh.exists(t)]
+    if missing:
+        raise PartialWarehouseError(f"no warehouse at {root}: missing {missing}")
+    for name in TABLES:
+        wh.table(name).createOrReplaceTempView(name)
+    publish_views(spark, stored_from_tables(wh))
+    return {t: "table" for t in TABLES} | {v: "view" for v in views.VIEW_NAMES}
+
+
 def load_warehouse(spark: SparkSession, pipeline: MatchPipeline, root: str, append: bool = False) -> LoadResult:
     """Clean the feed and load the star schema under `root`; see the module docstring."""
     wh = Warehouse(spark, root)
     state = wh.state()
     if state == "loaded" and not append:
         log.info("warehouse %s already loaded; skipping the load", root)
+        publish_views(spark, stored_from_tables(wh))
         return LoadResult(state, skipped=True)
-    if state == "absent":
-        wh.create()
 
     observed, observation = cleaning.clean_with_metrics(pipeline.ordered_feed, pipeline.as_of, pipeline.repairs)
     with _stage("clean rows"):
         clean = materialize(observed, "clean")
     metrics = cleaning.metrics_report(observation.get)
+    limits = check_limits(clean)
+    if any(limits.values()):
+        raise LoadCheckError(f"load refused before writing: limits {limits}")
     with _stage("stored matches"):
         stored = stored_matches(clean, pipeline.tables.league_register).transform(materialize)
     log.info("null profile: %s", metrics["null_profile"])
@@ -169,7 +197,7 @@ def load_warehouse(spark: SparkSession, pipeline: MatchPipeline, root: str, appe
         keyed = _new_keys(division_firsts, wh.table("dim_division"), "division_key", "division_name", "first_pos")
         new_divisions = (with_season_style(keyed, pipeline.tables.league_register)
                          .select("division_key", "division_name", "season_style")).transform(materialize)
-    new_dates = dimensions.dim_date(stored).join(wh.table("dim_date").select("date_key"), "date_key", "left_anti")
+    new_dates = missing_days(stored.select(date_key("match_date").alias("date_key")), wh.table("dim_date"))
 
     with _stage("new fact rows"):
         all_teams = wh.table("dim_team").unionByName(new_teams)
@@ -182,12 +210,13 @@ def load_warehouse(spark: SparkSession, pipeline: MatchPipeline, root: str, appe
     with _stage("checks"):
         unmapped = new_fact.agg(F.count_if(F.col("home_team_key").isNull() | F.col("away_team_key").isNull()
                                            | F.col("division_key").isNull()).alias("n")).first()["n"]
-        limits = check_limits(stored, new_divisions)
-    if unmapped or any(limits.values()):
-        raise LoadCheckError(f"load refused before writing: unmapped rows {unmapped}, limits {limits}")
+    if unmapped:
+        raise LoadCheckError(f"load refused before writing: unmapped rows {unmapped}")
 
     inserted = {}
+    new_dates = materialize(new_dates, "new-dates")
     with _stage("writes"):
+        wh.create()
         for name, df in (("dim_team", new_teams), ("dim_division", new_divisions), ("dim_date", new_dates),
                          ("fact_matches", new_fact)):
             inserted[name] = df.count()
@@ -234,8 +263,9 @@ def export_fact_by_season(stored: DataFrame, out_dir: str) -> DataFrame:
 
     Returns the rows per season as read back from the written folder.
     """
-    stored.select(*STORED_COLUMNS).write.mode("overwrite").partitionBy("season").parquet(out_dir)
-    written = stored.sparkSession.read.parquet(out_dir)
+    rows = stored.select(*STORED_COLUMNS)
+    (rows.repartition("season", F.month("match_date")).write.mode("overwrite").partitionBy("season").parquet(out_dir))
+    written = stored.sparkSession.read.schema(rows.schema).parquet(out_dir)  # else all-number seasons turn to integers
     return written.groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
 
 

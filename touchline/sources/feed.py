@@ -44,26 +44,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A feed stored as one large row group is read by a single task, and every
-    narrow step after it (cleaning, partial aggregates) would run there too. A
-    round-robin repartition then lets all cores work. Inputs already split into
-    at least one partition per core are returned unchanged, so a large feed is
-    never shuffled just to be read.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) read the scan as it is
-        return df
-    if partitions < cores:
-        # Hash on the row's index in its file: no sort, and exact copies spread out.
-        return df.repartition(cores, F.col("_metadata.row_index"))
-    return df
-
-
 def read_match_feed(spark: SparkSession, base_dir: str, with_row_uid: bool = False) -> DataFrame:
     """match_feed; with_row_uid adds `row_uid`, which tells exact copies of a line apart.
 
@@ -74,7 +54,7 @@ def read_match_feed(spark: SparkSession, base_dir: str, with_row_uid: bool = Fal
     if with_row_uid:
         df = df.withColumn("row_uid", F.xxhash64(F.col("_metadata.file_path"),
                                                  F.col("_metadata.row_index")))
-    return spread_small_input(df)
+    return df
 
 
 def rank_files(feed_files: DataFrame) -> DataFrame:
