@@ -454,7 +454,7 @@ def load_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load, then register the twelve views by name; return the published names."""
     _loaded_warehouse(spark, _pipeline(spark, base_dir), "warehouse")
-    return spark.sql("SHOW VIEWS").where(F.col("viewName").isin(views.VIEW_NAMES)).select(
+    return spark.sql("SHOW VIEWS").where(F.col("viewName").isin(list(views.VIEW_NAMES))).select(
         F.col("viewName").alias("view_name"))
 
 
