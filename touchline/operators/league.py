@@ -15,17 +15,24 @@ from touchline.operators.views import performance_tier
 TOP_N = 20
 
 
-def season_standings(team_rows: DataFrame) -> DataFrame:
-    """League table per season and division; position ranks points, goal difference, goals for."""
-    g = one_side(team_rows).groupBy("season", "division_name", "team_name").agg(
+STANDING_KEY = ["season", "division_name", "team_name"]
+
+
+def standing_totals(team_rows: DataFrame) -> DataFrame:
+    """Per season, division and team: matches, wins, draws, goals and points. Totals of separate matches add up."""
+    return one_side(team_rows).groupBy(*STANDING_KEY).agg(
         F.count(F.lit(1)).alias("played"),
         F.count_if("won").alias("won"),
         F.count_if(F.col("points") == 1).alias("drawn"),  # one point only for a draw
         F.sum("goals_for").cast("long").alias("goals_for"),
         F.sum("goals_against").cast("long").alias("goals_against"),
         F.sum("points").cast("long").alias("points"))
-    table = g.select(
-        "season", "division_name", "team_name", "played", "won", "drawn",
+
+
+def ranked_standings(totals: DataFrame) -> DataFrame:
+    """League tables from totals; position ranks points, goal difference, goals for."""
+    table = totals.select(
+        *STANDING_KEY, "played", "won", "drawn",
         (F.col("played") - F.col("won") - F.col("drawn")).alias("lost"),
         "goals_for", "goals_against", (F.col("goals_for") - F.col("goals_against")).alias("goal_difference"),
         "points")
@@ -33,6 +40,11 @@ def season_standings(team_rows: DataFrame) -> DataFrame:
     return ranked.select(*table.columns, "position")
 
 
+def season_standings(team_rows: DataFrame) -> DataFrame:
+    """League table per season and division."""
+    return ranked_standings(standing_totals(team_rows))
+
+
 def head_to_head_records(stored: DataFrame) -> DataFrame:
     """Per unordered pair (team_a sorts first): meetings, wins of each, draws, goals of each."""
     meetings = stored.filter(F.col("home_team") != F.col("away_team"))

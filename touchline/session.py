@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +63,29 @@ def shuffle_partitions(spark: SparkSession, default: int = 200) -> int:
         return default
 
 
+#: Where `materialize` writes, if not straight into the work folder.
+_stages: ContextVar[str | None] = ContextVar("stages", default=None)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, so that files are handled where Spark sees them."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession):
+    """Tables that `materialize` writes within this block are deleted at its end, also after an error."""
+    folder = f"{work_dir(spark).rstrip('/')}/stages-{uuid.uuid4().hex[:12]}"
+    outer = _stages.set(folder)
+    try:
+        yield
+    finally:
+        _stages.reset(outer)
+        path, fs = hadoop_path(spark, folder)
+        fs.delete(path, True)
+
+
 def materialize(df, name: str = "stage"):
     """Write `df` as Parquet under the shared work folder and return the table read back.
 
@@ -67,8 +93,8 @@ def materialize(df, name: str = "stage"):
     eager DataFrame checkpoint runs it twice: once to count, once to write) and
     stores it columnar, so later reads prune columns.
     """
-    import uuid
     spark = df.sparkSession
-    path = f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    folder = _stages.get() or work_dir(spark)
+    path = f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.parquet(path)
