@@ -13,7 +13,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +41,7 @@ MIN_ENTROPY = {
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
     r"|.*(abcdefghijkl|ABCDEFGHIJKL|0123456789).*"
-    r"|[/_=-]*([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,8})([/_=-]+([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,8}))*[/_=-]*")
+    r"|[/_=-]*([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8})([/_=-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8}))*[/_=-]*")
 
 
 def char_class(lower: int, upper: int, digits: int) -> str:
@@ -72,10 +74,13 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= MIN_ASSIGNED]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    base = list(spans)
+    places = sorted((a, b) for _, a, b in spans)
+    starts, reach = [a for a, _ in places], list(accumulate((b for _, b in places), max))
     for m in CANDIDATE.finditer(text):
         begin, end = m.span()
-        if not any(a < end and begin < b for _, a, b in base) and not ALLOWED.fullmatch(m[0]) and random_looking(m[0]):
+        earlier = bisect_left(starts, end)
+        overlaps = earlier and reach[earlier - 1] > begin
+        if not overlaps and not ALLOWED.fullmatch(m[0]) and random_looking(m[0]):
             spans.append(("entropy", begin, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
