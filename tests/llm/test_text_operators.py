@@ -59,6 +59,13 @@ def test_secrets(spark):
     assert got == ["assign:0:24", "", "access:0:18", "hex:1:33", "entropy:4:32", "", "", "", ""]
 
 
+def test_secrets_in_long_texts_take_linear_time():
+    slug = "-".join(["ab"] * 5000)
+    assert secret_scan.find_secrets(f"{slug} {slug}-Ab1") == []
+    many = " ".join(["AKIA" + "Z" * 14 + " " + "q7Rz2LmX9vKp4TsW8bYc3NfJ6hGd"] * 20_000)
+    assert len(secret_scan.find_secrets(many)) == 40_000
+
+
 def brute_repeats(words):
     windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
     return len({i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(8)})
@@ -82,7 +89,7 @@ def test_quality_counts(spark):
 
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(2)
-    texts = ["", None, "one two", "one  two"]
+    texts = ["", None, "one été", "ONE  ÉTÉ"]
     for size in (40, 300):
         base = text(rng, size).split()
         for _ in range(45):
@@ -91,7 +98,7 @@ def test_near_duplicates_match_brute_force(spark):
                 copy[rng.randrange(size)] = rng.choice(WORDS)
             texts.append(" ".join(copy))
     texts += [text(rng, 50) for _ in range(30)]
-    sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in ((t or "").split() for t in texts)]
+    sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in ((t or "").lower().split() for t in texts)]
     links = {i: set() for i in range(len(texts))}
     for i, j in itertools.combinations(range(len(texts)), 2):
         if sets[i] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
@@ -117,13 +124,13 @@ def test_blocks_of_one_group_give_the_same_links(spark, monkeypatch):
 
 def test_leaks_survive_replaced_words(spark):
     rng = random.Random(5)
-    items = [text(rng, 30), text(rng, 15), "too short"]
+    items = [text(rng, 30), text(rng, 15), "too short", text(rng, 20).replace("a", "é")]
     changed = items[0].split()
     changed[7], changed[19] = "other", "words"
-    texts = [f"{text(rng, 40)} {' '.join(changed)} {text(rng, 9)}", items[1], text(rng, 200), "too short", "", None]
+    texts = [f"{text(rng, 40)} {' '.join(changed)} {text(rng, 9)}", items[1], text(rng, 200), "too short", "", None, f"so: {items[3].upper()}"]
     tests = spark.createDataFrame(list(enumerate([*items, None])), "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs(spark, texts), tests).collect()}
-    assert got == {(0, 0), (1, 1)}
+    assert got == {(0, 0), (1, 1), (6, 3)}
 
 
 def test_mixture_keeps_every_document_and_meets_its_weights(spark):

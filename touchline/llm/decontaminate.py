@@ -100,13 +100,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", k
     """Pairs of a document and a benchmark item whose texts overlap: key, item and overlap (words that agree).
 
     An overlap spans at least 13 words, or the whole item if that is shorter, and 80% of
-    its words agree in place. Items of under nine words are too short to tell from common
+    its words agree in place, in any letter case. Items of under nine words are too short to tell from common
     phrases and never match. Null and empty texts match nothing; repeated rows give one
     pair. At most 25 words around a seed are compared, so `overlap` says 25 for longer ones.
     """
-    tests = benchmark.select(F.col(item).alias("id"), F.col(text).alias("text"))
+    tests = benchmark.select(F.col(item).alias("id"), F.lower(text).alias("text"))
     tests = seeds_of(tests).distinct()
-    hits = seeds_of(documents.select(F.col(key).alias("id"), F.col(text).alias("text")), seed_bitmap(tests))
+    hits = seeds_of(documents.select(F.col(key).alias("id"), F.lower(text).alias("text")), seed_bitmap(tests))
     pairs = hits.join(tests.select(F.col("id").alias("test_id"), "seed", F.col("context").alias("test_context")), "seed")
 
     def agreeing(a: Column, b: Column) -> Column:

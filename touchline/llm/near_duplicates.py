@@ -144,7 +144,7 @@ def signatures(documents: DataFrame, text: str, key: str) -> DataFrame:
                     [batch.column("id"), pa.array(names[0], pa.int64()), pa.array(names[1], pa.int64()),
                      pa.array(lists, pa.list_(pa.int64()))], ["id", "set_a", "set_b", "bands"])
 
-    return (documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    return (documents.select(F.col(key).cast("long").alias("id"), F.lower(text).alias("text"))
             .mapInArrow(run, "id long, set_a long, set_b long, bands array<long>"))
 
 
@@ -169,7 +169,7 @@ def compare_groups(documents: DataFrame, members: DataFrame, text: str, key: str
                     [batch.column("node"), pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))])],
                     ["node", "shingles"])
 
-    chosen = (documents.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
+    chosen = (documents.select(F.col(key).cast("long").alias("node"), F.lower(text).alias("text"))
               .join(members.select("node"), "node", "left_semi").dropDuplicates(["node"])
               .mapInArrow(sets, "node long, shingles binary"))
 
@@ -188,6 +188,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     document is linked to, copies of its own text included; n_linked_texts the different
     texts among them. A text of under five words is one shingle of all its words. Texts
     without words, and rows without a key, are linked to nothing and are their own class.
+    Letter case does not count. A key names one text: rows that repeat it are expected to be copies.
     """
     signed = materialize(signatures(documents, text, key), "signatures")
     texts = materialize(
