@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import dates
-from touchline.operators import approx, audits, cleaning, dimensions, league, matches, prediction, timeline, views
+from touchline.operators import (aliases, approx, audits, cleaning, dimensions, league, matches, prediction, revisions,
+                                 timeline, views)
 from touchline.operators.cleaning import MANDATORY_COLUMNS
 from touchline.operators.matches import STORED_COLUMNS, TEAM_MATCH_COLUMNS
-from touchline.plans import incremental, warehouse
+from touchline.plans import incremental, stored_views, warehouse, withdrawal
 from touchline.plans.pipeline import MatchPipeline
 from touchline.sources import csv_upload
 from touchline.session import materialize
@@ -25,6 +26,9 @@ from touchline.sources.feed import (FEED_COLUMNS, LINE_ID, FeedTables, read_matc
 
 log = logging.getLogger(__name__)
 
+#: Files delivered before this time are loaded before the views are first stored.
+FIRST_REFRESH = "2020-01-01T00:00:00Z"
+
 
 def _pipeline(spark: SparkSession, base_dir: str, **kw) -> MatchPipeline:
     return MatchPipeline.from_dir(spark, base_dir, cleaning.REPORT_AS_OF, **kw)
@@ -437,6 +441,16 @@ def rating_change_per_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeline.rating_change_per_match(_pipeline(spark, base_dir).team_rows)
 
 
+def team_alias_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Team names at most two edits apart, to extend the hand-kept list of name repairs."""
+    return aliases.team_alias_candidates(_pipeline(spark, base_dir).team_rows)
+
+
+def match_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every version of each match as a history table, for reports as of a past day."""
+    return materialize(revisions.match_revisions(_pipeline(spark, base_dir).clean), "match-revisions")
+
+
 # --- warehouse loads ------------------------------------------------------------------
 
 def _loaded_warehouse(spark: SparkSession, pipeline: MatchPipeline, prefix: str) -> warehouse.Warehouse:
@@ -481,6 +495,29 @@ def incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return incremental.stored_with_lines(warehouse.Warehouse(spark, root), p.ranked_files)
 
 
+def withdraw_provider(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load, then take one provider's files out again; return the matches that remain and their lines."""
+    p = _pipeline(spark, base_dir)
+    wh = _loaded_warehouse(spark, p, "warehouse")
+    withdrawal.withdraw_provider(p, wh, withdrawal.PROVIDER)
+    return withdrawal.remaining_matches(wh, p.ranked_files)
+
+
+def refresh_stored_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the views after loading the files up to 2019, load the later files, refresh; return both row counts."""
+    tables = FeedTables.from_dir(spark, base_dir)
+    wh = warehouse.Warehouse(spark, warehouse.fresh_root(spark, "warehouse"))
+    versions = []
+    early = F.col("delivered_at") < F.lit(FIRST_REFRESH).cast("timestamp")
+    for chosen in (early, ~early):
+        lines = tables.match_feed.join(tables.feed_files.where(chosen).select("feed_id"), "feed_id", "left_semi")
+        part = MatchPipeline(FeedTables(lines, tables.feed_files, tables.league_register), cleaning.REPORT_AS_OF)
+        warehouse.load_warehouse(spark, part, wh.root, append=True)
+        versions.append(stored_views.refresh_stored_views(wh))
+    counts = [(name, *[stored_views.stored_view(wh, name, v).count() for v in versions]) for name in views.VIEW_NAMES]
+    return spark.createDataFrame(counts, "view_name string, rows_before bigint, rows_after bigint")
+
+
 # --- uploaded CSV files ------------------------------------------------------------------
 
 def normalize_columns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from touchline.operators.dimensions import MAX_DIVISION_NAME, MAX_TEAM_NAME, RAT
 from touchline.operators.matches import (STORED_COLUMNS, STORED_MATCHES_CTES, stored_matches, team_matches,
                                          with_season_style)
 from touchline.plans.pipeline import MatchPipeline
-from touchline.session import materialize, work_dir
+from touchline.session import materialize, temporary_stages, work_dir
 from touchline.sources.feed import MEASURE_COLUMNS, RATING_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -44,6 +44,8 @@ def _stage(label: str):
 TABLES = ("dim_team", "dim_date", "dim_division", "fact_matches")
 # Folder of the load's report tables, next to the warehouse tables.
 REPORTS = "_reports"
+# Fact rows that no longer count, next to the warehouse tables.
+WITHDRAWN = "_withdrawn"
 
 SCHEMAS = {
     "dim_team": "team_key int, team_name string",
@@ -98,10 +100,14 @@ class Warehouse:
             return False
 
     def table(self, name: str) -> DataFrame:
-        """The stored table; no rows if it does not exist yet."""
+        """The stored table without withdrawn rows; no rows if it does not exist yet."""
         if not self.exists(name):
             return self.spark.createDataFrame([], SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if name == "fact_matches" and self.exists(WITHDRAWN):
+            gone = self.spark.read.schema("match_id bigint").parquet(self.path(WITHDRAWN))
+            rows = rows.join(gone, "match_id", "left_anti")
+        return rows
 
     def state(self) -> str:
         """'absent', 'partial', 'empty' (all exist, one or more empty) or 'loaded'."""
@@ -168,10 +174,14 @@ def open_warehouse(spark: SparkSession, root: str) -> dict[str, str]:
 
 def load_warehouse(spark: SparkSession, pipeline: MatchPipeline, root: str, append: bool = False) -> LoadResult:
     """Clean the feed and load the star schema under `root`; see the module docstring."""
-    wh = Warehouse(spark, root)
+    with temporary_stages(spark):
+        return _load(spark, pipeline, Warehouse(spark, root), append)
+
+
+def _load(spark: SparkSession, pipeline: MatchPipeline, wh: Warehouse, append: bool) -> LoadResult:
     state = wh.state()
     if state == "loaded" and not append:
-        log.info("warehouse %s already loaded; skipping the load", root)
+        log.info("warehouse %s already loaded; skipping the load", wh.root)
         publish_views(spark, stored_from_tables(wh))
         return LoadResult(state, skipped=True)
 
@@ -247,12 +257,14 @@ def stored_from_tables(wh: Warehouse) -> DataFrame:
     return named.select(*STORED_COLUMNS, F.col("match_id").alias("src_pos"))
 
 
+def named_views(stored: DataFrame) -> dict[str, DataFrame]:
+    """The twelve views over stored matches read back from the tables."""
+    return views.all_views(stored, team_matches(stored))
+
+
 def publish_views(spark: SparkSession, stored: DataFrame) -> DataFrame:
     """Register the twelve views as temporary views, replacing older ones; return their names."""
-    team_rows = team_matches(stored.withColumn("feed_id", F.lit(None).cast("bigint"))
-                             .withColumn("line_no", F.lit(None).cast("int"))
-                             .withColumn("delivered_at", F.lit(None).cast("timestamp")))
-    published = views.all_views(stored, team_rows)
+    published = named_views(stored)
     for name, df in published.items():
         df.createOrReplaceTempView(name)
     return spark.createDataFrame([(n,) for n in published], "view_name string")
