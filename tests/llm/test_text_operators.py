@@ -195,6 +195,7 @@ def test_rare_words_and_pairs_are_joined(spark, monkeypatch):
     monkeypatch.setattr(katz_model, "VOCABULARY", 50)
     small = katz_model.score(table, katz_model.fit(table)).toPandas().set_index("doc_id").sort_index()
     assert np.allclose(whole.base_score, small.base_score) and (whole.n_known == small.n_known).all()
+    assert np.allclose(whole.score, small.score)
 
 
 def test_toxicity_on_held_out_texts(spark):
