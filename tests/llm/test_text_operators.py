@@ -133,6 +133,17 @@ def test_leaks_survive_replaced_words(spark):
     assert got == {(0, 0), (1, 1), (6, 3)}
 
 
+def test_short_passages_from_inside_an_item_are_leaks(spark):
+    rng = random.Random(11)
+    item = [f"{w}{i}" for i, w in enumerate(text(rng, 40).split())]
+    replaced = item[12:26]
+    replaced[3] = "other"
+    passages = [item[12:25], replaced, item[12:24]]
+    texts = [f"{text(rng, 20)} {' '.join(p)} {text(rng, 20)}" for p in passages]
+    tests = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in decontaminate.find_leaks(docs(spark, texts), tests).collect()} == {0, 1}
+
+
 def test_mixture_keeps_every_document_and_meets_its_weights(spark):
     rng = random.Random(6)
     rows = [(i, text(rng, 20), "big" if i < 900 else None if i < 930 else "small", 1) for i in range(1000)] + [(1000, None, "small", 1)]

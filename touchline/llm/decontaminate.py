@@ -4,7 +4,8 @@ A seed is a window of nine words of which a fixed mask ignores some, so two wind
 still match when an ignored word was replaced. Three masks with different gaps find
 any window with one replaced word and most with two. Hashes of benchmark and corpus
 seeds are joined, and around every hit up to eight more words on both sides are
-compared one by one: an overlap counts if it spans enough words and nearly all agree.
+compared one by one: an overlap counts if any stretch of them is long enough and nearly
+all its words agree.
 
 Corpus seeds are first looked up in a bitmap of fixed size built from the benchmark's
 hashes, so almost only true hits are shuffled, whatever the sizes of both tables.
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.tables import read_table
@@ -95,12 +96,30 @@ def seed_bitmap(seeds: DataFrame) -> np.ndarray:
     return out
 
 
+def overlapping(mine: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether each context of a document (a row of `mine`) holds a leak of the item's context beside it.
+
+    A leak is any stretch of at least 13 words that begins and ends with words that agree,
+    or a whole item, if 80% of its words agree.
+    """
+    words, same = other != 0, (mine == other) & (other != 0)
+    agree = np.pad(np.cumsum(same, axis=1), ((0, 0), (1, 0)))
+    length = words.sum(axis=1)
+    # An item that fills no more than this is seen whole, wherever the seed lies in it.
+    found = (length < SPAN + MARGIN) & (agree[:, -1] >= MIN_AGREEMENT * length)
+    for start in range(CONTEXT - MIN_WORDS + 1):
+        for end in range(start + MIN_WORDS, CONTEXT + 1):
+            found |= (same[:, start] & same[:, end - 1]
+                      & (agree[:, end] - agree[:, start] >= MIN_AGREEMENT * (end - start)))
+    return found
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id",
                item: str = "item_id") -> DataFrame:
     """Pairs of a document and a benchmark item whose texts overlap: key, item and overlap (words that agree).
 
-    An overlap spans at least 13 words, or the whole item if that is shorter, and 80% of
-    its words agree in place, in any letter case. Items of under nine words are too short to tell from common
+    An overlap spans at least 13 words from anywhere in the item, or the whole item if that
+    is shorter, and 80% of its words agree in place, in any letter case. Items of under nine words are too short to tell from common
     phrases and never match. Null and empty texts match nothing; repeated rows give one
     pair. At most 25 words around a seed are compared, so `overlap` says 25 for longer ones.
     """
@@ -109,22 +128,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", k
     hits = seeds_of(documents.select(F.col(key).alias("id"), F.lower(text).alias("text")), seed_bitmap(tests))
     pairs = hits.join(tests.select(F.col("id").alias("test_id"), "seed", F.col("context").alias("test_context")), "seed")
 
-    def agreeing(a: Column, b: Column) -> Column:
-        return F.size(F.filter(F.zip_with(a, b, lambda x, y: (x == y) & (y != 0)), lambda same: same))
-
-    def words(a: Column) -> Column:
-        return F.size(F.filter(a, lambda x: x != 0))
-
-    def overlaps(start: int) -> Column:
-        mine, other = (F.slice(c, start, SPAN + MARGIN) for c in ("context", "test_context"))
-        return ((words(other) >= F.least(F.lit(MIN_WORDS), words(F.col("test_context"))))
-                & (agreeing(mine, other) >= MIN_AGREEMENT * words(other)))
-
-    # The seed may lie at the start, in the middle or at the end of what was copied.
-    leaked = overlaps(1) | overlaps(1 + MARGIN // 2) | overlaps(1 + MARGIN)
-    agree = agreeing(F.col("context"), F.col("test_context"))
-    return (pairs.where(leaked).groupBy(F.col("id").alias(key), F.col("test_id").alias(item))
-            .agg(F.max(agree).alias("overlap")))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mine, other = (batch.column(c).flatten().to_numpy().reshape(-1, CONTEXT) for c in ("context", "test_context"))
+            found = np.flatnonzero(overlapping(mine, other))
+            agree = ((mine == other) & (other != 0)).sum(axis=1)[found]
+            at = pa.array(found)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(at), batch.column("test_id").take(at), pa.array(agree.astype(np.int32))],
+                [key, item, "overlap"])
+
+    types = [pairs.schema[c].dataType.simpleString() for c in ("id", "test_id")]
+    return (pairs.select("id", "test_id", "context", "test_context")
+            .mapInArrow(compare, f"`{key}` {types[0]}, `{item}` {types[1]}, overlap int")
+            .groupBy(key, item).agg(F.max("overlap").alias("overlap")))
 
 
 def leaked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
