@@ -1,7 +1,8 @@
 """From raw documents to packed training rows, in five stages.
 
 Each stage takes (spark, docs, base_dir), works on all that the one before kept, and
-returns documents with the same columns; the last returns packed rows of token ids.
+returns documents with the same columns; mixing adds mix_order, and packing keeps to it.
+The last returns packed rows of token ids, which sorted by mix_order are the training order.
 """
 
 from __future__ import annotations

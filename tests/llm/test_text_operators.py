@@ -158,6 +158,19 @@ def test_mixture_keeps_every_document_and_meets_its_weights(spark):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+def test_packed_rows_keep_the_order_of_the_mixture(spark):
+    rng = random.Random(12)
+    rows = [(i, text(rng, 20), "big" if i < 900 else "small") for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    packed = packing.pack_stage(spark, mixing.mix_stage(spark, table, ""), "").orderBy("mix_order").collect()
+    found = [r.doc_ids for r in packed]
+    assert sum(map(len, found)) == 1100 and all(len(set(ids)) == len(ids) for ids in found)
+    half = len(found) // 2
+    for part in (found[:half], found[half:]):
+        ids = list(itertools.chain(*part))
+        assert 0.1 < np.mean([i >= 900 for i in ids]) < 0.27
+
+
 def test_packing_round_trip(spark):
     rng = random.Random(7)
     texts = [text(rng, rng.choice([1, 50, 700])) for _ in range(60)] + ["", None]

@@ -118,5 +118,5 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mix_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """`docs` with small sources repeated; every document stays at least once."""
-    return mix_sources(docs).select(*docs.columns)
+    """`docs` with small sources repeated, and mix_order, the training order; every document stays at least once."""
+    return mix_sources(docs).select(*[c for c in docs.columns if c != "mix_order"], "mix_order")

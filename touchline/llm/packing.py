@@ -72,7 +72,7 @@ def best_fit(sizes: np.ndarray, length: int) -> list[list[int]]:
 
 
 def pack(documents: DataFrame, ranks: bytes, length: int = ROW_LENGTH, text: str = "text",
-         key: str = "doc_id") -> DataFrame:
+         key: str = "doc_id", order: str | None = None) -> DataFrame:
     """Packed rows of at most `length` ids from all texts, each text ended by one end id.
 
     input_ids holds the ids as little-endian unsigned 32-bit numbers; `cu_seqlens` the
@@ -81,9 +81,13 @@ def pack(documents: DataFrame, ranks: bytes, length: int = ROW_LENGTH, text: str
     from and at which of its tokens it starts, so that every document can be put together
     again. Null texts count as empty and give the end id alone; repeated documents are
     packed as often as they occur. Each task packs what it reads; nothing is shuffled.
+
+    With `order`, a column of doubles, documents are sorted by it first, and each row gets
+    the value of its longest piece, so that rows sorted by it mix documents as the order
+    does. Repeats of a document never share a row then.
     """
 
-    def packed(ids: list[np.ndarray], keys: list) -> pa.RecordBatch:
+    def packed(ids: list[np.ndarray], keys: list, places: list[float]) -> pa.RecordBatch:
         pieces = [(doc, start, min(length, len(tokens) - start))
                   for doc, tokens in enumerate(ids) for start in range(0, len(tokens), length)]
         rows = best_fit(np.array([size for _, _, size in pieces]), length)
@@ -97,28 +101,37 @@ def pack(documents: DataFrame, ranks: bytes, length: int = ROW_LENGTH, text: str
             out["doc_ids"].append([keys[d] for d, _, _ in parts])
             out["doc_starts"].append([s for _, s, _ in parts])
         types = [pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(key_arrow), pa.list_(pa.int64())]
+        if order:
+            out[order] = [places[pieces[row[0]][0]] for row in rows]
+            types.append(pa.float64())
         return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), types)], list(out))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = tokenizer(ranks)
         end = np.array([words.size], np.int32)
-        ids, keys, held = [], [], 0
+        ids, keys, places, held, inside = [], [], [], 0, set()
         for batch in batches:
-            for name, content in zip(batch.column("key"), batch.column("text")):
+            for name, content, place in zip(*(batch.column(c) for c in ("key", "text", "place"))):
+                name = name.as_py()
+                if held >= POOL_TOKENS or name in inside:
+                    yield packed(ids, keys, places)
+                    ids, keys, places, held, inside = [], [], [], 0, set()
                 ids.append(np.concatenate([words.encode(content.as_py() or ""), end]))
-                keys.append(name.as_py())
+                keys.append(name)
+                places.append(place.as_py())
                 held += len(ids[-1])
-                if held >= POOL_TOKENS:
-                    yield packed(ids, keys)
-                    ids, keys, held = [], [], 0
+                if order and name is not None:
+                    inside.add(name)
         if ids:
-            yield packed(ids, keys)
+            yield packed(ids, keys, places)
 
     key_type = documents.schema[key].dataType.simpleString()
     key_arrow = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[key_type]
-    return documents.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
+    place = F.col(order) if order else F.lit(None)
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), place.cast("double").alias("place"))
+    return (rows.orderBy("place") if order else rows).mapInArrow(
         run, f"input_ids binary, cu_seqlens array<int>, position_resets array<int>, doc_ids array<{key_type}>, "
-             "doc_starts array<bigint>")
+             "doc_starts array<bigint>" + (f", `{order}` double" if order else ""))
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,5 +140,5 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pack_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """`docs` as packed training rows."""
-    return pack(docs, read_ranks())
+    """`docs` as packed training rows, in the training order if mixing gave one."""
+    return pack(docs, read_ranks(), order="mix_order" if "mix_order" in docs.columns else None)
