@@ -66,6 +66,18 @@ def test_secrets_in_long_texts_take_linear_time():
     assert len(secret_scan.find_secrets(many)) == 40_000
 
 
+def test_random_keys_of_every_class_are_found():
+    """The keys are random strings made up for the test."""
+    rng = random.Random(13)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    for alphabet in ("0123456789ABCDEF", letters + letters.upper(), letters + letters.upper() + "0123456789"):
+        for length in (16, 20, 24, 32, 40):
+            keys = ["".join(rng.choice(alphabet) for _ in range(length)) for _ in range(300)]
+            assert np.mean([bool(secret_scan.find_secrets(f"see {key} now")) for key in keys]) > 0.92, (alphabet, length)
+    for name in ("getElementByIdFromDocument", "release-notes-2021-final", "XMLHttpRequestEventTarget", "version2-final-draft"):
+        assert secret_scan.find_secrets(name) == []
+
+
 def brute_repeats(words):
     windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
     return len({i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(8)})

@@ -2,7 +2,7 @@
 
 Three patterns give the base spans: assignments (`token = ...`), access keys
 (`AKIA...`) and long hex runs. Strings that match none are judged by entropy: a
-fixed window slides over each long run of key-like characters, its character counts
+window of fixed length slides over each long run of key-like characters, its character counts
 are updated by one step per move, and the run is a secret if its best window is
 more even than text of its character class ever is. An allow-list keeps known
 harmless shapes out of the entropy findings; base spans are never suppressed.
@@ -28,32 +28,39 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_ASSIGNED, MIN_ACCESS = 12, 18
 KINDS = ["assign", "access", "hex", "entropy"]
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{24,}")
-WINDOW = 24
-#: Least bits per character of a window, by the classes it holds. 24 different characters have 4.58 bits.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
+#: Least bits per character of a window, by its length and the classes it holds: nearly all random strings of the class
+#: have more. Strings that are shorter than the long window are judged by the short one.
 MIN_ENTROPY = {
-    "digits": math.inf,  # numbers alone are ids, dates or amounts
-    "letters": math.inf,  # one case without digits: words
-    "mixed case": 4.2,
-    "letters and digits": 3.7,
-}
-#: Harmless shapes: UUIDs, runs of the alphabet, paths of words, and words joined by hyphens or underscores.
+    window: {
+        "digits": math.inf,  # numbers alone are ids, dates or amounts
+        "letters": math.inf,  # one case without digits: words
+        "hex": hexadecimal,
+        "mixed case": mixed,
+        "letters and digits": both,
+    } for window, hexadecimal, mixed, both in ((24, 2.9, 3.8, 3.7), (16, 2.5, 3.3, 3.2))}
+#: Harmless shapes: UUIDs, runs of the alphabet, and words, also in camel case or numbered, alone or joined as in paths.
+WORD = r"([A-Z]{0,4}[a-z]+([A-Z][a-z]+)*[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]{1,8})"
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
     r"|.*(abcdefghijkl|ABCDEFGHIJKL|0123456789).*"
-    r"|[/_=-]*([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8})([/_=-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8}))*[/_=-]*")
+    rf"|[/_=-]*{WORD}([/_=-]+{WORD})*[/_=-]*")
 
 
-def char_class(lower: int, upper: int, digits: int) -> str:
+def char_class(lower: int, upper: int, digits: int, only_hex: bool) -> str:
     if digits and lower + upper:
-        return "letters and digits"
+        return "hex" if only_hex else "letters and digits"
     return "digits" if digits else "mixed case" if lower and upper else "letters"
 
 
-def random_looking(text: str, window: int = WINDOW) -> bool:
+def random_looking(text: str) -> bool:
     """Whether any window of the string has the entropy its character class asks for."""
+    window = max((w for w in MIN_ENTROPY if w <= len(text)), default=0)
+    if not window:
+        return False
     counts: dict[str, int] = {}
-    lower = upper = digits = 0
+    lower = upper = digits = hexes = 0
     total = 0.0  # sum of c * log2(c) over the window's characters
     part = [0.0] + [c * math.log2(c) for c in range(1, window + 2)]
     for i, char in enumerate(text):
@@ -64,8 +71,11 @@ def random_looking(text: str, window: int = WINDOW) -> bool:
             lower += step * ("a" <= c <= "z")
             upper += step * ("A" <= c <= "Z")
             digits += step * ("0" <= c <= "9")
-        if i >= window - 1 and math.log2(window) - total / window >= MIN_ENTROPY[char_class(lower, upper, digits)]:
-            return True
+            hexes += step * (c in HEX_DIGITS)
+        if i >= window - 1:
+            least = MIN_ENTROPY[window][char_class(lower, upper, digits, hexes == window)]
+            if math.log2(window) - total / window >= least:
+                return True
     return False
 
 
