@@ -142,7 +142,7 @@ def test_leaks_survive_replaced_words(spark):
     texts = [f"{text(rng, 40)} {' '.join(changed)} {text(rng, 9)}", items[1], text(rng, 200), "too short", "", None, f"so: {items[3].upper()}"]
     tests = spark.createDataFrame(list(enumerate([*items, None])), "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs(spark, texts), tests).collect()}
-    assert got == {(0, 0), (1, 1), (6, 3)}
+    assert got == {(0, 0), (1, 1), (3, 2), (6, 3)}
 
 
 def test_short_passages_from_inside_an_item_are_leaks(spark):
@@ -156,6 +156,43 @@ def test_short_passages_from_inside_an_item_are_leaks(spark):
     assert {r.doc_id for r in decontaminate.find_leaks(docs(spark, texts), tests).collect()} == {0, 1}
 
 
+def test_masks_hit_every_copy_that_agrees_enough():
+    def hit(replaced, size):
+        return any(all(at + k not in replaced for k, used in enumerate(mask) if used == "1")
+                   for mask in decontaminate.MASKS for at in range(size - len(mask) + 1))
+
+    for size, times in ((13, 2), (14, 2), (15, 3)):
+        assert all(hit(set(places), size) for places in itertools.combinations(range(size), times))
+
+
+def test_replaced_words_against_brute_force(spark):
+    rng = random.Random(13)
+    items = [[f"{w}{i}" for w in text(rng, n).split()] for i, n in enumerate([40, 13, 14, 15, 16, 8, 6, 5, 3] * 3)]
+    texts, want, agree = [], set(), {}
+    for number in range(300):
+        i = rng.randrange(len(items))
+        size = min(len(items[i]), rng.randint(11, 20))
+        start = rng.randint(0, len(items[i]) - size)
+        copy = items[i][start:start + size]
+        for place in rng.sample(range(size), min(size, rng.randint(0, 4))):
+            copy[place] = f"other{place}"
+        alone = rng.random() < 0.3
+        texts.append(" ".join(copy if alone else text(rng, 9).split() + copy + text(rng, 9).split()))
+        same = [a == b for a, b in zip(copy, items[i][start:])]
+        stretches = [same[a:b] for a in range(size) for b in range(a + 13, size + 1) if same[a] and same[b - 1]]
+        if size == len(items[i]) < 15:
+            # Below 13 words the seeds promise copies without replaced words, and below six only whole documents.
+            stretches += [same] if size >= 13 or all(same) and (size >= 6 or alone) else []
+        agree[number, i] = sum(same)
+        if any(sum(s) >= 0.8 * len(s) for s in stretches):
+            want.add((number, i))
+    tests = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs(spark, texts), tests).collect()}
+    assert want <= got and len(want) > 100
+    for number, i in got - want:  # of short items, most words are enough
+        assert 6 <= len(items[i]) < 15 and agree[number, i] >= 0.8 * len(items[i])
+
+
 def test_mixture_keeps_every_document_and_meets_its_weights(spark):
     rng = random.Random(6)
     rows = [(i, text(rng, 20), "big" if i < 900 else None if i < 930 else "small", 1) for i in range(1000)] + [(1000, None, "small", 1)]
@@ -190,7 +227,8 @@ def test_packing_round_trip(spark):
     rows = packing.pack(docs(spark, texts), read_ranks(), length=256).collect()
     for r in rows:
         ids = np.frombuffer(r.input_ids, "<u4")
-        assert len(ids) == r.cu_seqlens[-1] <= 256 and r.position_resets == r.cu_seqlens[:-1]
+        assert len(ids) == 256 >= r.cu_seqlens[-1] and r.position_resets == r.cu_seqlens[:-1]
+        assert (ids[r.cu_seqlens[-1]:] == words.size).all()
         for doc, start, a, b in zip(r.doc_ids, r.doc_starts, r.cu_seqlens, r.cu_seqlens[1:]):
             found.setdefault(doc, {})[start] = ids[a:b]
     for i, t in enumerate(texts):
@@ -212,6 +250,8 @@ def test_language_model(spark):
     base = [sum(np.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in ts) for ts in tokens]
     assert np.allclose(got.base_score[:len(texts)], base) and model.tokens == total
     assert got.n_known[len(texts)] == 1 and got.n_tokens[len(texts)] == 3
+    untaught = katz_model.score(docs(spark, ["a b"]), katz_model.fit(docs(spark, ["x"]).limit(0))).first()
+    assert (untaught.n_known, untaught.n_tokens) == (0, 3)
     # After every word, the probabilities of all words add up to 1.
     a, size = model.arrays, len(model.arrays.words) + 1
     for before in range(size):
@@ -244,5 +284,22 @@ def test_toxicity_on_held_out_texts(spark):
     got = toxicity.score(table, toxicity.train(spark, table, labels)).toPandas().set_index("doc_id").toxicity
     held = [i for i in range(600) if not i % 3]
     assert np.mean([(got[i] >= 0.5) == toxic[i] for i in held]) > 0.97 and got[600] < 0.5 and got[601] < 0.5
-    none = toxicity.train(spark, table, labels.limit(0))
-    assert toxicity.score(table, none).where("toxicity >= 0.5").count() == 0
+    for some, toxic_texts in ((labels.limit(0), 0), (labels.where("toxic = 0"), 0), (labels.where("toxic = 1"), table.count())):
+        assert toxicity.score(table, toxicity.train(spark, table, some)).where("toxicity >= 0.5").count() == toxic_texts
+
+
+def test_filtering_stages_keep_clean_documents_and_their_columns(spark, scratch):
+    rng = random.Random(14)
+    rows = [(i, f"{text(rng, 20)} idiot grobblig {text(rng, 20)}" if i % 5 == 0 else text(rng, 42), "old") for i in range(400)]
+    item = text(rng, 30)
+    rows += [(400, f"{text(rng, 10)} {item}", "old"), (401, rows[1][1], "old"), (402, None, "old"), (403, "", None)]
+    spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxicity string")
+    clean = {i for i in range(404) if i >= 400 or i % 5}
+    calm = toxicity.drop_toxic(spark, table, scratch)
+    assert calm.columns == table.columns and {r.doc_id for r in calm.collect()} == clean and calm.first().toxicity == "old"
+    single = near_duplicates.drop_near_duplicates(spark, calm, scratch)
+    assert single.columns == table.columns and {r.doc_id for r in single.collect()} == clean - {401}
+    kept = decontaminate.drop_leaks(spark, single, scratch)
+    assert kept.columns == table.columns and {r.doc_id for r in kept.collect()} == clean - {400, 401}

@@ -1,11 +1,11 @@
 """Benchmark decontamination with spaced seeds.
 
-A seed is a window of nine words of which a fixed mask ignores some, so two windows
-still match when an ignored word was replaced. Three masks with different gaps find
-any window with one replaced word and most with two. Hashes of benchmark and corpus
-seeds are joined, and around every hit up to eight more words on both sides are
-compared one by one: an overlap counts if any stretch of them is long enough and nearly
-all its words agree.
+A seed is a window of words of which a fixed mask ignores some, so two windows still
+match when an ignored word was replaced. The four masks together hit every copy of 13 or
+14 words with any two of them replaced, and every copy of 15 words with any three. Hashes
+of benchmark and corpus seeds are joined, and the words around every hit are compared one
+by one: an overlap counts if any stretch of them is long enough and nearly all its words
+agree. Items of under six words have no seed; they match documents that say nothing else.
 
 Corpus seeds are first looked up in a bitmap of fixed size built from the benchmark's
 hashes, so almost only true hits are shuffled, whatever the sizes of both tables.
@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from touchline.llm.tables import read_table
 from touchline.llm.word_hashes import mix, word_hashes
 
-#: Words that count in a seed; the others of its nine are ignored.
-MASKS = ("111011011", "110110111", "101111101")
-SPAN = len(MASKS[0])
-MARGIN = 8
-CONTEXT = SPAN + 2 * MARGIN
+#: Words that count in a seed; the others are ignored.
+MASKS = ("1111011", "1100010111", "101100111", "111111")
+SHORTEST = min(map(len, MASKS))
+#: Words compared from before the start of a seed and from there on: all 15 of a copy, wherever its seed lies.
+BEFORE, AFTER = 15 - SHORTEST, 16
+CONTEXT = BEFORE + AFTER
 BITMAP_BITS = 26
 #: An overlap is a leak from this many words on, if at least this share of them agrees.
 MIN_WORDS, MIN_AGREEMENT = 13, 0.8
@@ -36,32 +37,41 @@ MIN_WORDS, MIN_AGREEMENT = 13, 0.8
 def seed_rows(batch: pa.RecordBatch, bitmap: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, seed, context) of each seed of a batch's texts that the bitmap holds (or of all seeds).
 
-    The context is the 32-bit hashes of the words from eight before to eight after the
-    seed's window, 0 where the text has none.
+    The context is the 32-bit hashes of the words around the seed's start, 0 where the text has
+    none. A text too short for any seed is one as a whole.
     """
     words, offsets = word_hashes(batch.column("text"))
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    n = len(words) - SPAN + 1
-    if n <= 0:
-        return np.zeros(0, int), np.zeros(0, np.int64), np.zeros((0, CONTEXT), np.int32)
-    whole = row[:n] == row[SPAN - 1:]
+    sizes = np.diff(offsets)
+    short = np.flatnonzero((sizes > 0) & (sizes < SHORTEST))
+    whole = np.zeros(len(short), np.uint64)
+    for k in range(SHORTEST - 1):
+        word = words[np.minimum(offsets[short] + k, len(words) - 1)]
+        whole = mix(whole + np.where(sizes[short] > k, word * np.uint64(2 * k + 3), np.uint64(0)))
     at, seeds = [], []
+
+    def keep(places: np.ndarray, seed: np.ndarray) -> None:
+        if bitmap is not None:
+            bit = seed >> np.uint64(64 - BITMAP_BITS)
+            known = ((bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+            places, seed = places[known], seed[known]
+        at.append(places)
+        seeds.append(seed)
+
+    keep(offsets[short], whole)
     for number, mask in enumerate(MASKS):
+        n = max(0, len(words) - len(mask) + 1)
         seed = np.full(n, number + 1, np.uint64)
         for k, used in enumerate(mask):
             if used == "1":
                 seed += words[k:k + n] * np.uint64(2 * k + 3)
                 seed ^= seed >> np.uint64(31)
-        seed = mix(seed)
-        keep = whole
-        if bitmap is not None:
-            bit = seed >> np.uint64(64 - BITMAP_BITS)
-            keep = whole & ((bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
-        found = np.flatnonzero(keep)
-        at.append(found)
-        seeds.append(seed[found])
+        inside = np.flatnonzero(row[:n] == row[len(mask) - 1:][:n])
+        keep(inside, mix(seed[inside]))
     at = np.concatenate(at)
-    places = at[:, None] + np.arange(-MARGIN, SPAN + MARGIN)
+    if not len(at):
+        return np.zeros(0, int), np.zeros(0, np.int64), np.zeros((0, CONTEXT), np.int32)
+    places = at[:, None] + np.arange(-BEFORE, AFTER)
     inside = (places >= offsets[row[at]][:, None]) & (places < offsets[row[at] + 1][:, None])
     context = np.where(inside, (words[np.clip(places, 0, len(words) - 1)] >> np.uint64(32)) | np.uint64(1), np.uint64(0))
     return row[at], np.concatenate(seeds).view(np.int64), context.astype(np.uint32).view(np.int32)
@@ -105,8 +115,8 @@ def overlapping(mine: np.ndarray, other: np.ndarray) -> np.ndarray:
     words, same = other != 0, (mine == other) & (other != 0)
     agree = np.pad(np.cumsum(same, axis=1), ((0, 0), (1, 0)))
     length = words.sum(axis=1)
-    # An item that fills no more than this is seen whole, wherever the seed lies in it.
-    found = (length < SPAN + MARGIN) & (agree[:, -1] >= MIN_AGREEMENT * length)
+    # An item of which no more than this is seen is seen whole, wherever the seed lies in it.
+    found = (length < BEFORE + SHORTEST) & (agree[:, -1] >= MIN_AGREEMENT * length)
     for start in range(CONTEXT - MIN_WORDS + 1):
         for end in range(start + MIN_WORDS, CONTEXT + 1):
             found |= (same[:, start] & same[:, end - 1]
@@ -119,9 +129,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", k
     """Pairs of a document and a benchmark item whose texts overlap: key, item and overlap (words that agree).
 
     An overlap spans at least 13 words from anywhere in the item, or the whole item if that
-    is shorter, and 80% of its words agree in place, in any letter case. Items of under nine words are too short to tell from common
-    phrases and never match. Null and empty texts match nothing; repeated rows give one
-    pair. At most 25 words around a seed are compared, so `overlap` says 25 for longer ones.
+    is shorter, and 80% of its words agree in place, in any letter case. An item of under six
+    words is too short to tell from common phrases, so it matches only documents that are equal
+    to it as a whole. Null and empty texts match nothing; repeated rows give one pair. At most 25
+    words around a seed are compared, so `overlap` says 25 for longer ones.
     """
     tests = benchmark.select(F.col(item).alias("id"), F.lower(text).alias("text"))
     tests = seeds_of(tests).distinct()

@@ -73,9 +73,10 @@ def best_fit(sizes: np.ndarray, length: int) -> list[list[int]]:
 
 def pack(documents: DataFrame, ranks: bytes, length: int = ROW_LENGTH, text: str = "text",
          key: str = "doc_id", order: str | None = None) -> DataFrame:
-    """Packed rows of at most `length` ids from all texts, each text ended by one end id.
+    """Packed rows of `length` ids from all texts, each text ended by one end id.
 
-    input_ids holds the ids as little-endian unsigned 32-bit numbers; `cu_seqlens` the
+    input_ids holds the ids as little-endian unsigned 32-bit numbers, so the rows are a matrix;
+    what is free behind the last segment is filled with the end id. `cu_seqlens` has the
     ends of the row's segments, from 0 on; `position_resets` where positions begin again
     at 0, once per segment; doc_ids and doc_starts say which document a segment comes
     from and at which of its tokens it starts, so that every document can be put together
@@ -87,15 +88,17 @@ def pack(documents: DataFrame, ranks: bytes, length: int = ROW_LENGTH, text: str
     does. Repeats of a document never share a row then.
     """
 
-    def packed(ids: list[np.ndarray], keys: list, places: list[float]) -> pa.RecordBatch:
+    def packed(ids: list[np.ndarray], keys: list, places: list[float], key_arrow: pa.DataType) -> pa.RecordBatch:
         pieces = [(doc, start, min(length, len(tokens) - start))
                   for doc, tokens in enumerate(ids) for start in range(0, len(tokens), length)]
         rows = best_fit(np.array([size for _, _, size in pieces]), length)
+        end = ids[0][-1]
         out = {name: [] for name in ("input_ids", "cu_seqlens", "position_resets", "doc_ids", "doc_starts")}
         for row in rows:
             parts = [pieces[p] for p in row]
             ends = np.cumsum([0, *(size for _, _, size in parts)])
-            out["input_ids"].append(np.concatenate([ids[d][s:s + n] for d, s, n in parts]).astype("<u4").tobytes())
+            filled = [ids[d][s:s + n] for d, s, n in parts] + [np.full(length - ends[-1], end)]
+            out["input_ids"].append(np.concatenate(filled).astype("<u4").tobytes())
             out["cu_seqlens"].append(ends)
             out["position_resets"].append(ends[:-1])
             out["doc_ids"].append([keys[d] for d, _, _ in parts])
@@ -111,10 +114,11 @@ def pack(documents: DataFrame, ranks: bytes, length: int = ROW_LENGTH, text: str
         end = np.array([words.size], np.int32)
         ids, keys, places, held, inside = [], [], [], 0, set()
         for batch in batches:
+            key_arrow = batch.schema.field("key").type
             for name, content, place in zip(*(batch.column(c) for c in ("key", "text", "place"))):
                 name = name.as_py()
                 if held >= POOL_TOKENS or name in inside:
-                    yield packed(ids, keys, places)
+                    yield packed(ids, keys, places, key_arrow)
                     ids, keys, places, held, inside = [], [], [], 0, set()
                 ids.append(np.concatenate([words.encode(content.as_py() or ""), end]))
                 keys.append(name)
@@ -123,10 +127,9 @@ def pack(documents: DataFrame, ranks: bytes, length: int = ROW_LENGTH, text: str
                 if order and name is not None:
                     inside.add(name)
         if ids:
-            yield packed(ids, keys, places)
+            yield packed(ids, keys, places, key_arrow)
 
     key_type = documents.schema[key].dataType.simpleString()
-    key_arrow = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[key_type]
     place = F.col(order) if order else F.lit(None)
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), place.cast("double").alias("place"))
     return (rows.orderBy("place") if order else rows).mapInArrow(

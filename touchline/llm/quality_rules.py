@@ -20,6 +20,7 @@ WINDOW = 8
 SPACE = r"[\x20\x09-\x0D]+"
 #: About how many documents the rules are timed on.
 SAMPLE_ROWS = 2000
+REPEATS = 20
 
 
 @dataclass(frozen=True)
@@ -77,17 +78,28 @@ def repeated_words(hashes: Column) -> Column:
 
 def order_rules(documents: DataFrame, text: str = "text", rules: list[Rule] = RULES,
                 sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Rules by rejections per second on a sample of about `sample_rows` documents, best first."""
+    """Rules by rejections per second on a sample of about `sample_rows` documents, best first.
+
+    Each rule is timed over the sample `REPEATS` times at once, so that its own work outweighs the
+    start of a job, and the time of a job without a rule is taken off. Of two tries the faster counts.
+    """
     total = documents.count()
     if not total:
         return list(rules)
     chosen = documents.where(F.rand(7) < sample_rows / total)
     sample = materialize(chosen.select(F.col(text).alias("t"), words(F.col(text)).alias("w")), "rule-sample")
+    again = sample.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def timed(rejects: str) -> tuple[float, int]:
+        began = time.perf_counter()
+        rejected = again.agg(F.count_if(F.expr(rejects))).first()[0]
+        return time.perf_counter() - began, rejected // REPEATS
+
+    idle = min(timed("again < 0") for _ in range(2))[0]
     worth = {}
     for rule in rules:
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(F.expr(rule.rejects))).first()[0]
-        worth[rule.name] = (rejected + 1) / (time.perf_counter() - began)
+        seconds, rejected = min(timed(rule.rejects) for _ in range(2))
+        worth[rule.name] = (rejected + 1) / max(seconds - idle, 1e-3)
     return sorted(rules, key=lambda r: -worth[r.name])
 
 

@@ -106,16 +106,17 @@ def scan_secrets(documents: DataFrame, text: str = "text", key: str = "doc_id")
         for rows in batches:
             found = [find_secrets(t or "") for t in rows["text"]]
             out = {"key": rows["key"]}
-            out |= {f"n_{kind}": [sum(s[0] == kind for s in spans) for spans in found] for kind in KINDS}
+            counts = {f"n_{kind}": [sum(s[0] == kind for s in spans) for spans in found] for kind in KINDS}
+            out |= {name: n for name, n in counts.items() if name != "n_entropy"}
             out["base_sha256"] = [hashlib.sha256(show([s for s in spans if s[0] != "entropy"]).encode()).hexdigest()
                                   for spans in found]
-            out["spans"] = [show(spans) for spans in found]
+            out |= {"spans": [show(spans) for spans in found], "n_entropy": counts["n_entropy"]}
             yield pd.DataFrame(out)
 
     key_type = documents.schema[key].dataType.simpleString()
-    counts = ", ".join(f"n_{kind} long" for kind in KINDS)
+    counts = ", ".join(f"n_{kind} long" for kind in KINDS if kind != "entropy")
     return (documents.selectExpr(f"`{key}` AS key", f"`{text}` AS text")
-            .mapInPandas(scan, f"key {key_type}, {counts}, base_sha256 string, spans string")
+            .mapInPandas(scan, f"key {key_type}, {counts}, base_sha256 string, spans string, n_entropy long")
             .withColumnRenamed("key", key))
 
 

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import read_table
+from touchline.llm.tables import fresh, read_table
 from touchline.session import materialize
 
 #: About how many labelled texts the voters, the label model and the classifier are fitted on.
@@ -31,6 +31,8 @@ FEATURES = 4000
 #: A stem must be in this many toxic texts of the sample to vote, and in this many texts to be a feature.
 MIN_TEXTS = 3
 STEM_LENGTHS = (4, 5, 6)
+#: Words whose stems a worker remembers: a few MB.
+CACHED_WORDS = 30_000
 STRIPPED = "\"'`.,;:!?()[]{}<>*_-"
 
 PATTERN_VOTERS = {
@@ -53,7 +55,7 @@ class Stems(dict):
         found = [f"{core}$", *(core[:n] for n in STEM_LENGTHS if len(core) >= n)] if core else []
         if self.known is not None:
             found = [f for f in found if f in self.known]
-        if len(self) >= 500_000:
+        if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = out = tuple(found)
         return out
@@ -120,7 +122,7 @@ def train(spark: SparkSession, documents: DataFrame, labels: DataFrame, text: st
     Which texts are taken depends on the key's hash alone. Labels choose the voters and
     give the share of toxic texts; the classifier itself sees only the posteriors. Rows
     with a null label or key are ignored; a key labelled twice is toxic if either row says
-    so. Without toxic texts in the sample the model scores every text 0.
+    so. If no text of the sample is toxic, the model scores every text 0, and if all are, 1.
     """
     known = labels.where("toxic IS NOT NULL").groupBy(F.col(key).alias("k")).agg(F.max("toxic").alias("toxic"))
     share = min(1.0, sample_rows / max(1, known.count()))
@@ -147,8 +149,8 @@ def train(spark: SparkSession, documents: DataFrame, labels: DataFrame, text: st
     found = materialize(sample.mapInPandas(features, "toxic int, stems array<string>, patterns array<boolean>"),
                         "labelled-sample")
     n, n_toxic = found.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not n_toxic:
-        return ToxicityModel({}, -30.0)
+    if n_toxic in (0, n):
+        return ToxicityModel({}, 30.0 if n_toxic else -30.0)
     prior = n_toxic / n
     # Stems that speak for a toxic text, most telling first: by how many more toxic texts hold them than chance gives.
     telling = (found.mapInPandas(count, "stem string, n long, n_toxic long")
@@ -175,8 +177,8 @@ def train(spark: SparkSession, documents: DataFrame, labels: DataFrame, text: st
     return ToxicityModel({s: float(weights[i]) for s, i in index.items()}, intercept)
 
 
-def score(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """`documents` with toxicity, 0 to 1, added, row by row; null and empty texts score as texts without any stem."""
+def score(documents: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity") -> DataFrame:
+    """`documents` with `name`, 0 to 1, added, row by row; null and empty texts score as texts without any stem."""
 
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         stems = Stems(model.weights)
@@ -184,7 +186,7 @@ def score(documents: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
             odds = [model.intercept + sum(model.weights[s] for s in stems.of(t or "")) for t in texts]
             yield pd.Series(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
-    return documents.withColumn("toxicity", F.pandas_udf(scored, "double")(F.col(text)))
+    return documents.withColumn(name, F.pandas_udf(scored, "double")(F.col(text)))
 
 
 def held_out(key: str = "doc_id") -> F.Column:
@@ -204,4 +206,5 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """`docs` without the rows whose text the classifier calls toxic."""
     model = train(spark, docs, read_table(spark, base_dir, "labels").where(~held_out()))
-    return score(docs, model).where("toxicity < 0.5").select(*[F.col(f"`{c}`") for c in docs.columns])
+    name = fresh(docs, "toxicity")
+    return score(docs, model, name=name).where(F.col(name) < 0.5).select(*[F.col(f"`{c}`") for c in docs.columns])
