@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import read_table
+from touchline.llm.tables import bound_batches, read_table
 from touchline.llm.word_hashes import mix, word_hashes
 
 #: Words that count in a seed; the others are ignored.
@@ -134,6 +134,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", k
     to it as a whole. Null and empty texts match nothing; repeated rows give one pair. At most 25
     words around a seed are compared, so `overlap` says 25 for longer ones.
     """
+    bound_batches(documents.sparkSession)
     tests = benchmark.select(F.col(item).alias("id"), F.lower(text).alias("text"))
     tests = seeds_of(tests).distinct()
     hits = seeds_of(documents.select(F.col(key).alias("id"), F.lower(text).alias("text")), seed_bitmap(tests))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected
-from touchline.llm.tables import read_table
+from touchline.llm.tables import bound_batches, read_table
 from touchline.llm.word_hashes import shingle_hashes, word_hashes
 from touchline.session import materialize
 
@@ -190,6 +190,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     without words, and rows without a key, are linked to nothing and are their own class.
     Letter case does not count. A key names one text: rows that repeat it are expected to be copies.
     """
+    bound_batches(documents.sparkSession)
     signed = materialize(signatures(documents, text, key), "signatures")
     texts = materialize(
         signed.where("id IS NOT NULL AND set_a IS NOT NULL").groupBy("set_a", "set_b")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import read_table
+from touchline.llm.tables import bound_batches, read_table
 from touchline.llm.tokenizer import read_ranks, tokenizer
 
 ROW_LENGTH = 2048
@@ -129,6 +129,7 @@ def pack(documents: DataFrame, ranks: bytes, length: int = ROW_LENGTH, text: str
         if ids:
             yield packed(ids, keys, places, key_arrow)
 
+    bound_batches(documents.sparkSession)
     key_type = documents.schema[key].dataType.simpleString()
     place = F.col(order) if order else F.lit(None)
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), place.cast("double").alias("place"))

@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few MB at a time, as ten thousand long ones are too many; a limit set by the session stays."""
+    if BATCH_LIMIT not in spark.conf.getAll:
+        spark.conf.set(BATCH_LIMIT, "4m")
+
+
 def fresh(df: DataFrame, name: str) -> str:
     """`name`, lengthened until no column of `df` is called so (names compare without case)."""
     taken = {c.lower() for c in df.columns}

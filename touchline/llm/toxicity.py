@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import fresh, read_table
+from touchline.llm.tables import bound_batches, fresh, read_table
 from touchline.session import materialize
 
 #: About how many labelled texts the voters, the label model and the classifier are fitted on.
@@ -31,8 +31,8 @@ FEATURES = 4000
 #: A stem must be in this many toxic texts of the sample to vote, and in this many texts to be a feature.
 MIN_TEXTS = 3
 STEM_LENGTHS = (4, 5, 6)
-#: Words whose stems a worker remembers: a few MB.
-CACHED_WORDS = 30_000
+#: Words whose stems a worker remembers.
+CACHED_WORDS = 100_000
 STRIPPED = "\"'`.,;:!?()[]{}<>*_-"
 
 PATTERN_VOTERS = {
@@ -124,6 +124,7 @@ def train(spark: SparkSession, documents: DataFrame, labels: DataFrame, text: st
     with a null label or key are ignored; a key labelled twice is toxic if either row says
     so. If no text of the sample is toxic, the model scores every text 0, and if all are, 1.
     """
+    bound_batches(spark)
     known = labels.where("toxic IS NOT NULL").groupBy(F.col(key).alias("k")).agg(F.max("toxic").alias("toxic"))
     share = min(1.0, sample_rows / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("k"), F.lit(1 << 20)) < share * (1 << 20))
