@@ -1,7 +1,9 @@
 """Revisions, withdrawn providers, stored views, name candidates and the result model, on small made-up feeds."""
 
 import datetime as dt
+import glob
 import itertools
+import os
 from decimal import Decimal
 
 import pytest
@@ -46,6 +48,36 @@ def test_withdrawn_lines_are_replaced_once(spark, scratch):
     assert len(before & {r.match_id for r in wh.table("fact_matches").collect()}) == 1
 
 
+def test_append_after_a_withdrawal_stores_what_is_missing_once(spark, scratch):
+    first = [{"feed_id": 1}, {"feed_id": 2, "home_team": "C"}]
+    rows = [*first, {"feed_id": 3, "home_team": "D"}, {"feed_id": 4, "ft_home_goals": 5}, {"feed_id": 5}]
+    wh = warehouse.Warehouse(spark, f"{scratch}/wh")
+    warehouse.load_warehouse(spark, pipeline(spark, first), wh.root)
+    assert withdrawal.withdraw_provider(pipeline(spark, first), wh, "p1") == 1
+    counts = []
+    for _ in range(2):
+        warehouse.load_warehouse(spark, pipeline(spark, rows), wh.root, append=True)
+        stored = warehouse.stored_from_tables(wh).collect()
+        assert {r.home_team: (r.match_id >> 31, r.ft_home_goals) for r in stored} == {"A": (4, 5), "C": (2, 1), "D": (3, 1)}
+        counts.append(spark.read.parquet(wh.path("fact_matches")).count())
+    assert len(stored) == 3 and counts[0] == counts[1]
+
+
+def test_only_changed_seasons_are_written(spark, scratch):
+    old = [{"match_date": dt.date(2018, 1, 1)}, {"season": "2017", "home_team": "C"}, {"home_team": "D"}]
+    out = f"{scratch}/export"
+    warehouse.export_fact_by_season(stored_rows(spark, old), out)
+    files = {p: os.path.getmtime(p) for p in glob.glob(f"{out}/*/*.parquet")}
+    new = stored_rows(spark, [*old, {"season": "2017", "home_team": "E"}, {"season": "2021"}])
+    got = {r.season: tuple(r)[1:] for r in warehouse.refresh_changed_seasons(new, out).collect()}
+    assert got == {"2019-20": (2, 2, False), "2017": (1, 2, True), "2021": (0, 1, True)}
+    now = {p: os.path.getmtime(p) for p in glob.glob(f"{out}/*/*.parquet")}
+    assert {p for p in files if "2019-20" in p} == {p for p in now if "2019-20" in p} and len(set(files) & set(now)) >= 1
+    assert sorted(r.match_id for r in spark.read.parquet(out).collect()) == [1, 2, 3, 4, 5]
+    assert not any(r.rewritten for r in warehouse.refresh_changed_seasons(new, out).collect())
+    assert now == {p: os.path.getmtime(p) for p in glob.glob(f"{out}/*/*.parquet")}
+
+
 def test_refreshed_views_follow_the_warehouse(spark, scratch):
     wh = warehouse.Warehouse(spark, f"{scratch}/wh")
     with pytest.raises(FileNotFoundError):

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import dates
-from touchline.operators import (aliases, approx, audits, cleaning, dimensions, league, matches, prediction, revisions,
-                                 timeline, views)
+from touchline.operators import (aliases, approx, audits, chains, cleaning, dimensions, league, matches, prediction, revisions,
+                                 shifts, strength, timeline, views)
 from touchline.operators.cleaning import MANDATORY_COLUMNS
 from touchline.operators.matches import STORED_COLUMNS, TEAM_MATCH_COLUMNS
 from touchline.plans import incremental, stored_views, warehouse, withdrawal
@@ -26,9 +26,6 @@ from touchline.sources.feed import (FEED_COLUMNS, LINE_ID, FeedTables, read_matc
 
 log = logging.getLogger(__name__)
 
-#: Files delivered before this time are loaded before the views are first stored.
-FIRST_REFRESH = "2020-01-01T00:00:00Z"
-
 
 def _pipeline(spark: SparkSession, base_dir: str, **kw) -> MatchPipeline:
     return MatchPipeline.from_dir(spark, base_dir, cleaning.REPORT_AS_OF, **kw)
@@ -334,6 +331,18 @@ def league_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return league.league_kpis(_pipeline(spark, base_dir).stored)
 
 
+def kpi_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline figures at every level a dashboard drills through, from everything to one division's season."""
+    p = _pipeline(spark, base_dir)
+    return league.kpi_cube(p.stored, p.tables.league_register)
+
+
+def winning_chains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every team of a season, the shortest chain of wins that links it to the champion."""
+    p = _pipeline(spark, base_dir).staged()
+    return chains.winning_chains(p.stored, league.season_standings(p.team_rows))
+
+
 def division_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Division statistics with each division's share of all stored matches."""
     return league.division_share(views.division_stats(_pipeline(spark, base_dir).stored))
@@ -441,6 +450,21 @@ def rating_change_per_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeline.rating_change_per_match(_pipeline(spark, base_dir).team_rows)
 
 
+def fixture_congestion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team and season, the most matches it had to play within any 14 days."""
+    return timeline.fixture_congestion(_pipeline(spark, base_dir).team_rows)
+
+
+def season_strength_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every team of a season rated from results alone, as many provider ratings are missing."""
+    return strength.season_strength_ratings(_pipeline(spark, base_dir).stored)
+
+
+def rating_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The months in which a team's rating moved to a lasting new level."""
+    return shifts.rating_shifts(views.team_elo_trend(_pipeline(spark, base_dir).team_rows))
+
+
 def team_alias_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Team names at most two edits apart, to extend the hand-kept list of name repairs."""
     return aliases.team_alias_candidates(_pipeline(spark, base_dir).team_rows)
@@ -487,6 +511,41 @@ def export_fact_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse.export_fact_by_season(_pipeline(spark, base_dir).stored, out)
 
 
+def _load_in_two_parts(spark: SparkSession, base_dir: str, prefix: str) -> tuple[warehouse.Warehouse, list[MatchPipeline]]:
+    """A new warehouse, and the feed as delivered before and from FIRST_LOAD on; every file keeps its place in the order."""
+    tables = FeedTables.from_dir(spark, base_dir)
+    early = F.col("delivered_at") < F.lit(warehouse.FIRST_LOAD).cast("timestamp")
+    parts = []
+    for chosen in (early, ~early):
+        lines = tables.match_feed.join(tables.feed_files.where(chosen).select("feed_id"), "feed_id", "left_semi")
+        parts.append(MatchPipeline(FeedTables(lines, tables.feed_files, tables.league_register), cleaning.REPORT_AS_OF))
+    return warehouse.Warehouse(spark, warehouse.fresh_root(spark, prefix)), parts
+
+
+def refresh_changed_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the fact by season after loading the files up to 2019, load the later files, bring the export up to date."""
+    wh, (early, late) = _load_in_two_parts(spark, base_dir, "warehouse")
+    out = warehouse.fresh_root(spark, "fact-by-season")
+    warehouse.load_warehouse(spark, early, wh.root)
+    warehouse.export_fact_by_season(warehouse.stored_from_tables(wh), out)
+    warehouse.load_warehouse(spark, late, wh.root, append=True)
+    return warehouse.refresh_changed_seasons(warehouse.stored_from_tables(wh), out)
+
+
+def append_if_absent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the files up to 2019, withdraw one provider's, append the whole feed; return all matches and which were added."""
+    wh, (early, _) = _load_in_two_parts(spark, base_dir, "warehouse")
+    warehouse.load_warehouse(spark, early, wh.root)
+    withdrawal.withdraw_provider(early, wh, withdrawal.PROVIDER)
+    before = materialize(wh.table("fact_matches").select("match_id", F.lit(False).alias("appended")), "before-append")
+    whole = _pipeline(spark, base_dir)
+    warehouse.load_warehouse(spark, whole, wh.root, append=True)
+    return (incremental.stored_with_lines(wh, whole.ranked_files).join(before, "match_id", "left")
+            .withColumn("appended", F.coalesce("appended", F.lit(True)))
+            .select("match_date", "home_team", "away_team", "division_name", "season", "ft_home_goals", "ft_away_goals",
+                    "ft_result", "feed_id", "line_no", "appended"))
+
+
 def incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the feed file by file into a new warehouse; return the stored lines."""
     p = _pipeline(spark, base_dir)
@@ -505,13 +564,9 @@ def withdraw_provider(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refresh_stored_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the views after loading the files up to 2019, load the later files, refresh; return both row counts."""
-    tables = FeedTables.from_dir(spark, base_dir)
-    wh = warehouse.Warehouse(spark, warehouse.fresh_root(spark, "warehouse"))
+    wh, parts = _load_in_two_parts(spark, base_dir, "warehouse")
     versions = []
-    early = F.col("delivered_at") < F.lit(FIRST_REFRESH).cast("timestamp")
-    for chosen in (early, ~early):
-        lines = tables.match_feed.join(tables.feed_files.where(chosen).select("feed_id"), "feed_id", "left_semi")
-        part = MatchPipeline(FeedTables(lines, tables.feed_files, tables.league_register), cleaning.REPORT_AS_OF)
+    for part in parts:
         warehouse.load_warehouse(spark, part, wh.root, append=True)
         versions.append(stored_views.refresh_stored_views(wh))
     counts = [(name, *[stored_views.stored_view(wh, name, v).count() for v in versions]) for name in views.VIEW_NAMES]

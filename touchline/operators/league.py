@@ -171,6 +171,34 @@ def league_kpis(stored: DataFrame) -> DataFrame:
         (F.sum(F.when(home, F.col("goals"))) / F.count_if(home)).alias("avg_goals_per_match"))
 
 
+#: Levels of the key figures: the columns that each groups by, and its bits in grouping_id(season, country_code, division_name).
+KPI_LEVELS = {"all": 0b111, "season": 0b011, "country": 0b101, "division": 0b100, "season_country": 0b001, "season_division": 0b000}
+
+
+def kpi_cube(stored: DataFrame, league_register: DataFrame) -> DataFrame:
+    """Matches, distinct teams and divisions, and mean goals per match at every level of KPI_LEVELS, in one pass.
+
+    A division belongs to one country, so the division levels group by the country too and show it.
+    Matches are first summed by season, division and team, so only these few rows are multiplied by the levels.
+    """
+    countries = F.broadcast(league_register.select("division_name", "country_code"))  # fixed size
+    sides = stored.select("season", "division_name", (F.col("ft_home_goals") + F.col("ft_away_goals")).alias("goals"),
+                          F.posexplode(F.array("home_team", "away_team")).alias("side", "team_name"))
+    home = F.col("side") == 0
+    teams = (sides.groupBy("season", "division_name", "team_name")
+             .agg(F.count_if(home).alias("n"), F.coalesce(F.sum(F.when(home, F.col("goals"))), F.lit(0)).alias("goals"))
+             .join(countries, "division_name", "left").withColumn("code", F.col("division_name")))
+    season, country, division = (F.col(c) for c in ("season", "country_code", "division_name"))
+    sets = [[], [season], [country], [country, division], [season, country], [season, country, division]]
+    level = F.create_map(*[F.lit(x) for name, bits in KPI_LEVELS.items() for x in (bits, name)])
+    cube = teams.groupingSets(sets, season, country, division).agg(
+        F.grouping_id().cast("int").alias("bits"), F.sum("n").alias("matches"), F.count_distinct("team_name").alias("teams"),
+        F.count_distinct("code").alias("divisions"), F.sum("goals").alias("goals"))
+    return cube.where("matches > 0").select(
+        level[F.col("bits")].alias("level"), "season", "country_code", "division_name", "matches", "teams", "divisions",
+        (F.col("goals") / F.col("matches")).alias("avg_goals_per_match"))
+
+
 def division_share(division_stats: DataFrame) -> DataFrame:
     """Division statistics with each division's share of all matches.
 
@@ -355,6 +383,19 @@ LEAGUE_KPIS_SQL = _with(STORED_MATCHES_CTES, """SELECT count(*) AS matches,
   count(DISTINCT division_name) AS divisions, avg(ft_home_goals + ft_away_goals) AS avg_goals_per_match
 FROM stored""")
 
+KPI_CUBE_SQL = _with(STORED_MATCHES_CTES + """,
+placed AS (SELECT s.*, r.country_code FROM stored s LEFT JOIN league_register r USING (division_name)),
+sides AS (
+  SELECT season, country_code, division_name, division_name AS d, home_team AS team_name, 1 AS n, ft_home_goals + ft_away_goals AS goals FROM placed
+  UNION ALL SELECT season, country_code, division_name, division_name, away_team, 0, 0 FROM placed
+)""", """SELECT CASE GROUPING(season, country_code, division_name) WHEN 7 THEN 'all' WHEN 3 THEN 'season' WHEN 5 THEN 'country'
+    WHEN 4 THEN 'division' WHEN 1 THEN 'season_country' ELSE 'season_division' END AS level,
+  season, country_code, division_name, CAST(sum(n) AS BIGINT) AS matches, count(DISTINCT team_name) AS teams,
+  count(DISTINCT d) AS divisions,
+  sum(goals) / sum(n) AS avg_goals_per_match
+FROM sides GROUP BY GROUPING SETS ((), (season), (country_code), (country_code, division_name), (season, country_code),
+  (season, country_code, division_name))""")
+
 DIVISION_SHARE_SQL = _with(STORED_MATCHES_CTES + f",\nv_div AS ({_v.DIVISION_STATS_BODY})",
                            """SELECT division_name, total_matches, avg_goals_per_match,
   total_matches / sum(total_matches) OVER () AS match_share FROM v_div""")

@@ -46,6 +46,8 @@ TABLES = ("dim_team", "dim_date", "dim_division", "fact_matches")
 REPORTS = "_reports"
 # Fact rows that no longer count, next to the warehouse tables.
 WITHDRAWN = "_withdrawn"
+# Files whose lines are left out of later loads, next to the warehouse tables.
+WITHDRAWN_FILES = "_withdrawn_files"
 
 SCHEMAS = {
     "dim_team": "team_key int, team_name string",
@@ -185,7 +187,11 @@ def _load(spark: SparkSession, pipeline: MatchPipeline, wh: Warehouse, append: b
         publish_views(spark, stored_from_tables(wh))
         return LoadResult(state, skipped=True)
 
-    observed, observation = cleaning.clean_with_metrics(pipeline.ordered_feed, pipeline.as_of, pipeline.repairs)
+    feed = pipeline.ordered_feed
+    if wh.exists(WITHDRAWN_FILES):
+        # Else a withdrawn line could be a match's first one, and keep out the line that is to be stored.
+        feed = feed.join(spark.read.schema("feed_id bigint").parquet(wh.path(WITHDRAWN_FILES)), "feed_id", "left_anti")
+    observed, observation = cleaning.clean_with_metrics(feed, pipeline.as_of, pipeline.repairs)
     with _stage("clean rows"):
         clean = materialize(observed, "clean")
     metrics = cleaning.metrics_report(observation.get)
@@ -275,10 +281,36 @@ def export_fact_by_season(stored: DataFrame, out_dir: str) -> DataFrame:
 
     Returns the rows per season as read back from the written folder.
     """
-    rows = stored.select(*STORED_COLUMNS)
-    (rows.repartition("season", F.month("match_date")).write.mode("overwrite").partitionBy("season").parquet(out_dir))
-    written = stored.sparkSession.read.schema(rows.schema).parquet(out_dir)  # else all-number seasons turn to integers
-    return written.groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
+    # Small seasons share a task each; large ones are split over several.
+    stored.select(*STORED_COLUMNS).hint("rebalance", "season").write.mode("overwrite").partitionBy("season").parquet(out_dir)
+    return rows_by_season(read_export(stored, out_dir))
+
+
+def read_export(stored: DataFrame, out_dir: str) -> DataFrame:
+    """The exported matches, with the column types of `stored`; else all-number seasons would turn to integers."""
+    return stored.sparkSession.read.schema(stored.select(*STORED_COLUMNS).schema).parquet(out_dir)
+
+
+def rows_by_season(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def refresh_changed_seasons(stored: DataFrame, out_dir: str) -> DataFrame:
+    """Bring a season export up to date, writing only the seasons to which matches were added.
+
+    Loads only ever add matches, so a season has changed if it has more of them than its export.
+    Returns rows_before, rows_after and rewritten per season. A refresh without new matches writes nothing.
+    """
+    before = materialize(rows_by_season(read_export(stored, out_dir)).withColumnRenamed("rows", "rows_before"), "exported")
+    seasons = materialize(
+        rows_by_season(stored).withColumnRenamed("rows", "rows_after").join(before, "season", "left")
+        .select("season", F.coalesce("rows_before", F.lit(0)).alias("rows_before"), "rows_after")
+        .withColumn("rewritten", F.col("rows_after") != F.col("rows_before")), "seasons")
+    changed = seasons.where("rewritten").select("season")
+    if not changed.isEmpty():
+        (stored.select(*STORED_COLUMNS).join(changed, "season", "left_semi").select(*STORED_COLUMNS).hint("rebalance", "season")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(out_dir))
+    return seasons
 
 
 def fresh_root(spark: SparkSession, prefix: str) -> str:
@@ -296,3 +328,11 @@ EXPORT_FACT_BY_SEASON_SQL = f"WITH {STORED_MATCHES_CTES}\nSELECT season, count(*
 INCREMENTAL_LOAD_SQL = f"""WITH {STORED_MATCHES_CTES}
 SELECT match_id, match_date, home_team, away_team, division_name, season, ft_home_goals, ft_away_goals,
   ft_result, feed_id, line_no FROM stored"""
+
+#: Files delivered before this time are loaded first, the others added later.
+FIRST_LOAD = "2020-01-01T00:00:00Z"
+
+REFRESH_CHANGED_SEASONS_SQL = f"""WITH {STORED_MATCHES_CTES},
+early AS (SELECT DISTINCT match_date, home_team, away_team FROM clean WHERE delivered_at < TIMESTAMP '2020-01-01')
+SELECT season, count(e.match_date) AS rows_before, count(*) AS rows_after, count(*) > count(e.match_date) AS rewritten
+FROM stored s LEFT JOIN early e USING (match_date, home_team, away_team) GROUP BY season"""

@@ -15,7 +15,7 @@ from touchline.operators.dimensions import fact_matches
 from touchline.operators.matches import STORED_MATCHES_CTES, stored_matches
 from touchline.plans.incremental import stored_with_lines
 from touchline.plans.pipeline import MatchPipeline
-from touchline.plans.warehouse import WITHDRAWN, Warehouse, stored_from_tables
+from touchline.plans.warehouse import WITHDRAWN, WITHDRAWN_FILES, Warehouse, stored_from_tables
 from touchline.session import materialize, temporary_stages
 from touchline.sources.feed import MATCH_KEY
 
@@ -23,14 +23,16 @@ PROVIDER = "bluefen_stats"
 
 
 def withdraw_provider(pipeline: MatchPipeline, wh: Warehouse, provider: str) -> int:
-    """Withdraw all files of `provider`; return how many stored matches that concerned.
+    """Withdraw the files of `provider` in the pipeline's feed; return how many stored matches that concerned.
 
     Each of these matches is stored anew from the first clean line of another provider, or
-    disappears. Dimensions and all other matches stay as they are. A run that was stopped
+    disappears. Dimensions and all other matches stay as they are. Later loads leave the files out. A run that was stopped
     can be repeated, and a second run finds nothing to do.
     """
     with temporary_stages(wh.spark):
-        files = pipeline.tables.feed_files.where(F.col("provider") == provider).select("feed_id")
+        delivered = pipeline.tables.match_feed.select("feed_id").distinct()
+        files = materialize(pipeline.tables.feed_files.where(F.col("provider") == provider).select("feed_id")
+                            .join(delivered, "feed_id", "left_semi"), "withdrawn-files")
         ranks = pipeline.ranked_files.join(files, "feed_id", "left_semi").select("file_rank")
         stored = stored_from_tables(wh).withColumn("file_rank", F.shiftright("match_id", 31))
         gone = materialize(stored.join(ranks, "file_rank", "left_semi").select("match_id", *MATCH_KEY), "withdrawn")
@@ -40,6 +42,7 @@ def withdraw_provider(pipeline: MatchPipeline, wh: Warehouse, provider: str) ->
         added = fact.join(wh.table("fact_matches").select("match_id"), "match_id", "left_anti")
         wh.append("fact_matches", materialize(added, "replacements"))
         gone.write.mode("append").parquet(wh.path(WITHDRAWN))
+        files.write.mode("append").parquet(wh.path(WITHDRAWN_FILES))
         return gone.count()
 
 
@@ -69,3 +72,18 @@ SELECT r.match_date, r.home_team, r.away_team, r.division_name, {sql_season_labe
   r.ft_home_goals, r.ft_away_goals, r.ft_result, r.feed_id, r.line_no, f.provider = '{PROVIDER}' AS replaced
 FROM remaining r JOIN stored s USING (match_date, home_team, away_team) JOIN feed_files f ON f.feed_id = s.feed_id
 LEFT JOIN league_register g ON g.division_name = r.division_name"""
+
+
+APPEND_IF_ABSENT_SQL = f"""WITH {STORED_MATCHES_CTES},
+left_in AS (
+  SELECT c.* FROM clean c JOIN feed_files f ON f.feed_id = c.feed_id
+  WHERE NOT (f.provider = '{PROVIDER}' AND f.delivered_at < TIMESTAMP '2020-01-01')
+),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY match_date, home_team, away_team ORDER BY src_pos) AS nth FROM left_in)
+  WHERE nth = 1
+)
+SELECT r.match_date, r.home_team, r.away_team, r.division_name, {sql_season_label("r.match_date", _STYLE)} AS season,
+  r.ft_home_goals, r.ft_away_goals, r.ft_result, r.feed_id, r.line_no, r.delivered_at >= TIMESTAMP '2020-01-01' AS appended
+FROM firsts r LEFT JOIN league_register g ON g.division_name = r.division_name"""
