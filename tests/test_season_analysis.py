@@ -20,7 +20,7 @@ def season(spark, seed, teams=7, matches=30):
             home, away = rng.sample("ABCDEFGHIJ"[:teams], 2)
             rows.append({"division_name": division, "home_team": home, "away_team": away, "ft_result": rng.choice("HHDA"),
                          "match_date": dt.date(2020, 1, 1) + dt.timedelta(rng.randrange(100))})
-    rows.append({"home_team": "Z", "away_team": "A", "ft_result": "A"})  # never wins
+    rows.append({"division_name": "EN1", "home_team": "Z", "away_team": "A", "ft_result": "A"})  # never wins
     # Left out of ratings and chains: a team against itself, and an unknown result.
     rows += [{"home_team": "A", "away_team": "A"}, {"home_team": "A", "away_team": "B", "ft_result": "X"}]
     return rows, stored_rows(spark, rows)
