@@ -12,9 +12,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Hand texts to Python a few MB at a time, as ten thousand long ones are too many; a limit set by the session stays."""
+    """Hand texts to Python about a MB at a time, as ten thousand long ones are too many; a limit set by the session stays."""
     if BATCH_LIMIT not in spark.conf.getAll:
-        spark.conf.set(BATCH_LIMIT, "4m")
+        spark.conf.set(BATCH_LIMIT, "1m")
 
 
 def fresh(df: DataFrame, name: str) -> str:

@@ -14,7 +14,7 @@ import tiktoken
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Words kept in a worker's cache; it starts anew when full, so its memory is bounded.
-CACHE_WORDS = 200_000
+CACHE_WORDS = 80_000
 
 
 def read_ranks(path: str | None = None) -> bytes:

@@ -32,7 +32,7 @@ FEATURES = 4000
 MIN_TEXTS = 3
 STEM_LENGTHS = (4, 5, 6)
 #: Words whose stems a worker remembers.
-CACHED_WORDS = 100_000
+CACHED_WORDS = 50_000
 STRIPPED = "\"'`.,;:!?()[]{}<>*_-"
 
 PATTERN_VOTERS = {
