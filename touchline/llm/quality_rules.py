@@ -20,7 +20,7 @@ WINDOW = 8
 SPACE = r"[\x20\x09-\x0D]+"
 #: About how many documents the rules are timed on.
 SAMPLE_ROWS = 2000
-REPEATS = 20
+REPEATS = 5
 
 
 @dataclass(frozen=True)
