@@ -1,16 +1,17 @@
-"""Revisions, withdrawn providers, stored views, name candidates and the result model, on small made-up feeds."""
+"""Revisions, corrected scores, merged teams, providers that disagree, stored views and more, on small made-up feeds."""
 
 import datetime as dt
 import glob
 import itertools
 import os
+import random
 from decimal import Decimal
 
 import pytest
 
 from tests.rows import feed_rows, stored_rows
-from touchline.operators import aliases, matches, prediction, revisions
-from touchline.plans import stored_views, warehouse, withdrawal
+from touchline.operators import aliases, consensus, matches, prediction, revisions
+from touchline.plans import amendments, stored_views, warehouse, withdrawal
 from touchline.plans.pipeline import MatchPipeline
 from touchline.sources.feed import FeedTables
 
@@ -116,3 +117,65 @@ def test_result_model_learns_from_ratings(spark):
     assert found.count() == 60
     assert all(abs(r.p_home + r.p_draw + r.p_away - 1) < 1e-9 for r in found.collect())
     assert prediction.mean_log_loss(found, rows).first()[0] < 0.6
+
+
+def test_corrected_scores_change_the_tables_once(spark, scratch):
+    rows = [{"feed_id": 1, "home_elo": 1600.5}, {"feed_id": 1, "home_team": "C"},
+            {"feed_id": 2, "ft_home_goals": 0, "ft_away_goals": 4, "ft_result": "A"},
+            {"feed_id": 3, "ft_home_goals": 9, "division_name": "EN2"}]  # another division corrects nothing
+    p, wh = pipeline(spark, rows), warehouse.Warehouse(spark, f"{scratch}/wh")
+    warehouse.load_warehouse(spark, p, wh.root)
+    old = {r.match_id: r for r in wh.table("fact_matches").collect()}
+    changed = {r.team_name: tuple(r)[3:] for r in amendments.apply_score_corrections(p, wh).collect()}
+    assert changed == {"A": (3, 0, 1, -4, 1, 3), "B": (0, 3, -2, 3, 3, 1), "C": (3, 3, 1, 1, 1, 2)}
+    new = {r.match_id: r for r in wh.table("fact_matches").collect()}
+    assert new.keys() == old.keys()
+    for match, row in new.items():
+        score = {"ft_home_goals": 0, "ft_away_goals": 4, "ft_result": "A"} if row.home_elo else {}
+        assert row.asDict() == old[match].asDict() | score
+    path = wh.path("fact_matches")
+    assert amendments.apply_score_corrections(p, wh).isEmpty() and wh.path("fact_matches") == path
+    warehouse.load_warehouse(spark, p, wh.root, append=True)
+    assert wh.table("fact_matches").count() == 2
+
+
+def test_spellings_of_one_team_are_merged(spark, scratch):
+    rows = [{"home_team": "Åby FC"}, {"feed_id": 2, "home_team": "ÅBY FC", "ft_home_goals": 7},
+            {"feed_id": 3, "home_team": "ÅBY FC", "match_date": "2020-02-01"}, {"feed_id": 4, "home_team": "Aby FC"},
+            {"feed_id": 5, "home_team": "x", "away_team": "X"}]
+    p, wh = pipeline(spark, rows), warehouse.Warehouse(spark, f"{scratch}/wh")
+    warehouse.load_warehouse(spark, p, wh.root)
+    keys = {r.team_name: r.team_key for r in wh.table("dim_team").collect()}
+    got = {(r.home_team, r.away_team, str(r.match_date)): (r.feed_id, r.ft_home_goals, r.renamed)
+           for r in amendments.merged_matches(p, wh).collect()}
+    assert got == {("ÅBY FC", "B", "2020-01-04"): (1, 1, True), ("ÅBY FC", "B", "2020-02-01"): (3, 1, False),
+                   ("Aby FC", "B", "2020-01-04"): (4, 1, False), ("X", "X", "2020-01-04"): (5, 1, True)}
+    assert {r.team_name: r.team_key for r in wh.table("dim_team").collect()} == {
+        t: k for t, k in keys.items() if t not in ("Åby FC", "x")}
+    assert amendments.merge_team_spellings(wh) == 0
+    warehouse.load_warehouse(spark, p, wh.root, append=True)  # brings the other spellings back
+    assert amendments.merge_team_spellings(wh) == 2 and wh.table("fact_matches").count() == 4
+
+
+def test_a_careless_provider_is_trusted_least(spark):
+    rng, rows, files = random.Random(5), [], [(n, "careless" if n == 3 else f"p{n}", dt.datetime(2021, 1, n)) for n in range(1, 5)]
+    truth = {f"T{i}": rng.randrange(4) for i in range(150)}
+    for team, goals in truth.items():
+        for feed, _, _ in files:
+            wrong = rng.random() < (0.5 if feed == 3 else 0.05)
+            rows.append({"feed_id": feed, "home_team": team, "ft_home_goals": 4 + rng.randrange(4) if wrong else goals,
+                         "home_elo": 1500.0 if feed == 1 else None})
+    tables = FeedTables(feed_rows(spark, rows), spark.createDataFrame(files, "feed_id bigint, provider string, delivered_at timestamp"),
+                        spark.createDataFrame([], "division_name string, season_style string"))
+    clean = MatchPipeline(tables).clean
+    got = consensus.provider_consensus(clean, tables.feed_files).collect()
+    reliability = {name: value for r in got for name, value in r.providers}
+    assert min(reliability, key=reliability.get) == "careless" and len(reliability) == 4
+    assert {r.detail for r in got} == {"ft_home_goals"}
+    likeliest = {r.home_team: int(r.value) for r in got if r.likeliest}
+    assert len(likeliest) == len({r.home_team for r in got}) > 50
+    assert sum(truth[team] == goals for team, goals in likeliest.items()) >= 0.97 * len(likeliest)
+    for team in likeliest:
+        assert abs(sum(r.probability for r in got if r.home_team == team) - 1) < 1e-9
+    alone = clean.where("feed_id = 1")
+    assert consensus.provider_consensus(alone, tables.feed_files).isEmpty()

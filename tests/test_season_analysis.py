@@ -1,4 +1,4 @@
-"""Ratings from results, chains of wins, rating levels and crowded schedules against plain searches on small seasons."""
+"""Ratings from results, title odds, chains of wins, rating levels and crowded schedules against plain searches on small seasons."""
 
 import datetime as dt
 import itertools
@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.rows import stored_rows
-from touchline.operators import chains, league, shifts, strength, timeline
+from touchline.operators import chains, league, shifts, strength, timeline, title_race
 from touchline.operators.matches import team_matches
 
 
@@ -99,3 +99,35 @@ def test_congestion(spark):
         days = sorted(r.get("match_date", dt.date(2020, 1, 4)) for r in rows if team in (r["home_team"], r["away_team"]))
         spans = [(-sum(0 <= (b - a).days < 14 for b in days), a) for a in days]
         assert (-got[team].most_matches, got[team].span_start) == min(spans)
+
+
+def test_title_odds_equal_every_way_to_finish(spark):
+    days = [("A", "B", "H"), ("B", "C", "D"), ("C", "D", "A"), ("D", "A", "H"), ("A", "C", "H"), ("B", "D", "A"),
+            ("E", "C", "H"), ("B", "A", "H"), ("C", "B", "H"), ("B", "A", "A")]  # E first plays in the second half
+    rows = [{"home_team": h, "away_team": a, "ft_result": r, "match_date": dt.date(2020, 1, 1 + i)}
+            for i, (h, a, r) in enumerate(days)]
+    stored = stored_rows(spark, [*rows, {"home_team": "A", "away_team": "A"}, {"division_name": "EN2", "ft_result": "A"}])
+    early, fixtures = days[:5], days[5:]
+    rating = plain_ratings([(h, a, {"H": 1, "D": 0.5, "A": 0}[r]) for h, a, r in early]) | {"E": 1500.0}
+    draw = sum(r == "D" for *_, r in early) / 5
+    start = {t: sum({"H": 3 * (t == h), "D": 1, "A": 3 * (t == a)}[r] for h, a, r in early if t in (h, a)) for t in "ABCDE"}
+    odds = dict.fromkeys("ABCDE", 0.0)
+    for results in itertools.product("HDA", repeat=len(fixtures)):
+        points, chance = dict(start), 1.0
+        for (home, away, _), result in zip(fixtures, results):
+            win = 1 / (1 + 10 ** ((rating[away] - rating[home]) / 400))
+            chance *= {"H": (1 - draw) * win, "D": draw, "A": (1 - draw) * (1 - win)}[result]
+            points[home] += {"H": 3, "D": 1, "A": 0}[result]
+            points[away] += {"H": 0, "D": 1, "A": 3}[result]
+        first = [t for t in points if points[t] == max(points.values())]
+        for team in first:
+            odds[team] += chance / len(first)
+    got = {(r.division_name, r.team_name): r for r in title_race.title_odds(stored).collect()}
+    for team in "ABCDE":
+        row = got["EN1", team]
+        assert (row.points, row.fixtures_left) == (start[team], sum(team in f[:2] for f in fixtures))
+        assert abs(row.title_odds - odds[team]) < 0.02
+    assert (got["EN2", "B"].points, got["EN2", "B"].title_odds, got["EN2", "A"].title_odds) == (3, 1, 0)
+    assert len(got) == 7
+    again = title_race.title_odds(stored.repartition(5)).collect()
+    assert {(r.division_name, r.team_name): r for r in again} == got

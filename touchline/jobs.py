@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import dates
-from touchline.operators import (aliases, approx, audits, chains, cleaning, dimensions, league, matches, prediction, revisions,
-                                 shifts, strength, timeline, views)
+from touchline.operators import (aliases, approx, audits, chains, cleaning, consensus, dimensions, league, matches, prediction,
+                                 revisions, shifts, strength, timeline, title_race, views)
 from touchline.operators.cleaning import MANDATORY_COLUMNS
 from touchline.operators.matches import STORED_COLUMNS, TEAM_MATCH_COLUMNS
-from touchline.plans import incremental, stored_views, warehouse, withdrawal
+from touchline.plans import amendments, incremental, stored_views, warehouse, withdrawal
 from touchline.plans.pipeline import MatchPipeline
 from touchline.sources import csv_upload
 from touchline.session import materialize
@@ -475,6 +475,17 @@ def match_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(revisions.match_revisions(_pipeline(spark, base_dir).clean), "match-revisions")
 
 
+def provider_consensus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where providers contradict each other: each value's probability, and the reliability of those who report it."""
+    p = _pipeline(spark, base_dir)
+    return consensus.provider_consensus(p.clean, p.tables.feed_files)
+
+
+def title_odds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From the halfway point of every season, each team's chance of winning its league."""
+    return title_race.title_odds(_pipeline(spark, base_dir).stored)
+
+
 # --- warehouse loads ------------------------------------------------------------------
 
 def _loaded_warehouse(spark: SparkSession, pipeline: MatchPipeline, prefix: str) -> warehouse.Warehouse:
@@ -562,6 +573,18 @@ def withdraw_provider(spark: SparkSession, base_dir: str) -> DataFrame:
     return withdrawal.remaining_matches(wh, p.ranked_files)
 
 
+def apply_score_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load, then take over the scores that providers corrected later; return the changes in the league tables."""
+    p = _pipeline(spark, base_dir)
+    return amendments.apply_score_corrections(p, _loaded_warehouse(spark, p, "warehouse"))
+
+
+def merge_team_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load, then merge teams that are stored under several spellings; return the remaining matches."""
+    p = _pipeline(spark, base_dir)
+    return amendments.merged_matches(p, _loaded_warehouse(spark, p, "warehouse"))
+
+
 def refresh_stored_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the views after loading the files up to 2019, load the later files, refresh; return both row counts."""
     wh, parts = _load_in_two_parts(spark, base_dir, "warehouse")

@@ -28,7 +28,7 @@ from touchline.operators.dimensions import MAX_DIVISION_NAME, MAX_TEAM_NAME, RAT
 from touchline.operators.matches import (STORED_COLUMNS, STORED_MATCHES_CTES, stored_matches, team_matches,
                                          with_season_style)
 from touchline.plans.pipeline import MatchPipeline
-from touchline.session import materialize, temporary_stages, work_dir
+from touchline.session import hadoop_path, materialize, temporary_stages, work_dir
 from touchline.sources.feed import MEASURE_COLUMNS, RATING_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -85,7 +85,20 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder of a table: of its newest complete version, if it was ever replaced."""
+        versions = self._versions(name, "/_SUCCESS") if name in TABLES else []
+        return f"{self.root}/{name}" + (f".{max(versions)}" if versions else "")
+
+    def _versions(self, name: str, file: str = "") -> list[int]:
+        """Numbers of the versions written by `replace` that hold `file`."""
+        pattern, fs = hadoop_path(self.spark, f"{self.root}/{name}.*{file}")
+        found = [f.getPath().getParent() if file else f.getPath() for f in fs.globStatus(pattern) or []]
+        return [int(folder.getName().rsplit(".", 1)[1]) for folder in found]
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Write a new version of a table, which counts from the moment it is complete. Older ones stay for their readers."""
+        version = max(self._versions(name), default=0) + 1
+        self._typed(name, df).write.parquet(f"{self.root}/{name}.{version}")
 
     def exists(self, name: str) -> bool:
         """Whether the table folder exists (asked of the folder's Hadoop file system)."""
@@ -129,8 +142,10 @@ class Warehouse:
                 self.spark.createDataFrame([], SCHEMAS[name]).write.mode("append").parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.spark.createDataFrame([], SCHEMAS[name]).schema]
-                  ).write.mode("append").parquet(self.path(name))
+        self._typed(name, df).write.mode("append").parquet(self.path(name))
+
+    def _typed(self, name: str, df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.spark.createDataFrame([], SCHEMAS[name]).schema])
 
 
 def check_limits(clean: DataFrame) -> dict[str, int]:
