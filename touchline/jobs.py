@@ -154,12 +154,13 @@ def team_goal_difference(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def team_season_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per season, division and team: wins and goals, each ranked within season and division."""
-    return views.team_season_ranking(_pipeline(spark, base_dir).team_rows)
+    return views.ranked_season_totals(materialize(views.season_totals(_pipeline(spark, base_dir).team_rows), "season-totals"))
 
 
 def team_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per team and match: points and goals with running sums through the season."""
-    return views.team_running_totals(_pipeline(spark, base_dir).team_rows)
+    used = ["season", "match_date", "team_name", "src_pos", "points", "goals_for", "is_home", "is_self_match"]
+    return views.team_running_totals(materialize(_pipeline(spark, base_dir).team_rows.select(*used), "team-rows"))
 
 
 def team_mom_goals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,7 +309,7 @@ def division_season_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def season_standings(spark: SparkSession, base_dir: str) -> DataFrame:
     """League table per season and division with positions."""
-    return league.season_standings(_pipeline(spark, base_dir).team_rows)
+    return league.ranked_standings(materialize(league.standing_totals(_pipeline(spark, base_dir).team_rows), "season-totals"))
 
 
 def head_to_head_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -355,7 +356,7 @@ SLICE_SEASONS = ["2019-20", "2020-21"]
 
 def team_season_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     """Season ranking rows of chosen teams and seasons, ranks from the full ranking."""
-    ranking = views.team_season_ranking(_pipeline(spark, base_dir).team_rows)
+    ranking = views.ranked_season_totals(materialize(views.season_totals(_pipeline(spark, base_dir).team_rows), "season-totals"))
     return league.team_season_slice(ranking, SLICE_TEAMS, SLICE_SEASONS)
 
 

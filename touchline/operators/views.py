@@ -8,6 +8,8 @@ team or division holding a large share of all rows is pre-aggregated per task.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,19 +134,28 @@ def team_goal_difference(stored: DataFrame) -> DataFrame:
         F.sum(F.col("ft_home_goals") - F.col("ft_away_goals")).cast("long").alias("goal_difference"))
 
 
-def team_season_ranking(team_rows: DataFrame) -> DataFrame:
-    """Wins and goals per season, division and team, each ranked within season and division.
+def season_totals(team_rows: DataFrame) -> DataFrame:
+    """Wins and goals per season, division and team."""
+    return one_side(team_rows).groupBy("season", "division_name", "team_name").agg(
+        F.count_if("won").alias("total_wins"), _sum0("goals_for").alias("total_goals"))
+
+
+def ranked_season_totals(totals: DataFrame) -> DataFrame:
+    """Season totals with the rank of each team's wins and goals within season and division.
 
-    Ranks are computed over the distinct totals, not over all teams of a division.
+    Ranks are computed over the distinct totals, not over all teams of a division. The totals are read three times.
     """
-    g = one_side(team_rows).groupBy("season", "division_name", "team_name").agg(
-        F.count_if("won").alias("total_wins"), _sum0("goals_for").alias("total_goals"))
     division = ["season", "division_name"]
-    ranked = competition_rank(competition_rank(g, division, ["total_wins"], "win_rank"),
+    ranked = competition_rank(competition_rank(totals, division, ["total_wins"], "win_rank"),
                               division, ["total_goals"], "goal_rank")
     return ranked.select("season", "division_name", "team_name", "total_wins", "win_rank", "total_goals", "goal_rank")
 
 
+def team_season_ranking(team_rows: DataFrame) -> DataFrame:
+    """Wins and goals per season, division and team, each ranked within season and division."""
+    return ranked_season_totals(season_totals(team_rows))
+
+
 def team_running_totals(team_rows: DataFrame) -> DataFrame:
     """Per team and match: points and goals with running sums through the season.
 
@@ -197,21 +208,24 @@ def team_performance_tier(team_rows: DataFrame) -> DataFrame:
 
 
 def all_views(stored: DataFrame, team_rows: DataFrame) -> dict[str, DataFrame]:
-    """The twelve views by their SQL names."""
-    return {
-        "avg_goals_per_team": avg_goals_per_team(team_rows),
-        "win_ratio_per_team": win_ratio_per_team(team_rows),
-        "division_stats": division_stats(stored),
-        "v_team_elo_trend": team_elo_trend(team_rows),
-        "v_team_shooting_efficiency": team_shooting_efficiency(team_rows),
-        "v_team_aggressiveness": team_aggressiveness(team_rows),
-        "v_team_scoring_efficiency": team_scoring_efficiency(team_rows),
-        "v_team_goal_difference": team_goal_difference(stored),
-        "v_team_season_ranking": team_season_ranking(team_rows),
-        "v_team_running_totals": team_running_totals(team_rows),
-        "v_team_mom_goals": team_mom_goals(team_rows),
-        "v_team_performance_tier": team_performance_tier(team_rows),
+    """The twelve views by their SQL names; the session analyses them side by side, which saves most of the time."""
+    definitions = {
+        "avg_goals_per_team": (avg_goals_per_team, team_rows),
+        "win_ratio_per_team": (win_ratio_per_team, team_rows),
+        "division_stats": (division_stats, stored),
+        "v_team_elo_trend": (team_elo_trend, team_rows),
+        "v_team_shooting_efficiency": (team_shooting_efficiency, team_rows),
+        "v_team_aggressiveness": (team_aggressiveness, team_rows),
+        "v_team_scoring_efficiency": (team_scoring_efficiency, team_rows),
+        "v_team_goal_difference": (team_goal_difference, stored),
+        "v_team_season_ranking": (team_season_ranking, team_rows),
+        "v_team_running_totals": (team_running_totals, team_rows),
+        "v_team_mom_goals": (team_mom_goals, team_rows),
+        "v_team_performance_tier": (team_performance_tier, team_rows),
     }
+    with ThreadPoolExecutor(len(definitions)) as pool:
+        built = {name: pool.submit(view, rows) for name, (view, rows) in definitions.items()}
+        return {name: view.result() for name, view in built.items()}
 
 
 # ---------------------------------------------------------------------------

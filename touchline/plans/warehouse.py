@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -132,9 +133,8 @@ class Warehouse:
         if len(present) < len(TABLES):
             missing = [t for t in TABLES if t not in present]
             raise PartialWarehouseError(f"warehouse {self.root} is partial: present {present}, missing {missing}")
-        if any(self.table(t).isEmpty() for t in TABLES):
-            return "empty"
-        return "loaded"
+        with ThreadPoolExecutor(len(TABLES)) as pool:
+            return "empty" if any(pool.map(lambda t: self.table(t).isEmpty(), TABLES)) else "loaded"
 
     def create(self) -> None:
         for name in TABLES:
