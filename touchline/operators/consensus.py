@@ -20,7 +20,7 @@ FIRST_RELIABILITY, FIRST_WEIGHT = 0.8, 10
 #: A wrong value is taken to be one of this many equally likely ones.
 WRONG_VALUES = 10
 #: The turns end when no reliability moves by more than this, or after MOST_TURNS.
-STANDSTILL, MOST_TURNS = 1e-4, 50
+STANDSTILL, MOST_TURNS = 1e-3, 50
 
 
 def reported_details(clean_rows: DataFrame, feed_files: DataFrame) -> DataFrame:
