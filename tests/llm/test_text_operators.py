@@ -129,7 +129,8 @@ def test_blocks_of_one_group_give_the_same_links(spark, monkeypatch):
     base = text(rng, 100).split()
     texts = [" ".join(w if k != i else "zz" for k, w in enumerate(base)) for i in range(60)]
     whole = sorted(near_duplicates.near_duplicates(docs(spark, texts)).collect())
-    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 16_000)
+    monkeypatch.setattr(near_duplicates, "TILE", 7)
     assert sorted(near_duplicates.near_duplicates(docs(spark, texts)).collect()) == whole
     assert {r.class_id for r in whole} == {0}
 

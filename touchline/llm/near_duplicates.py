@@ -8,7 +8,9 @@ million. Within a group, blocks of texts are compared with each other: their Min
 values step by step, dropping a pair as soon as the posterior probability that it
 reaches the threshold is below tolerance, and what remains by its whole shingle sets.
 A task returns for each text its number of links and one text it is connected to, so
-a group of n texts yields rows in proportion to n, never its pairs.
+a group of n texts yields rows in proportion to n, never its pairs. Blocks are bounded by
+the size of their shingle sets, so a task's memory depends neither on the group nor on
+how long its texts are, but for a single text larger than a block.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,10 @@ THRESHOLD = 0.8
 BANDS, BAND_ROWS = 32, 5
 #: A pair is dropped when it is less likely than this to reach the threshold.
 TOLERANCE = 1e-6
-#: Texts in a block; two blocks are compared at a time.
-BLOCK = 256
+#: Bytes of shingle sets and MinHash values in a block; a task holds two blocks.
+BLOCK_BYTES = 8 << 20
+#: Texts of either block whose pairs are looked at together.
+TILE = 256
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 31, size=(BANDS * BAND_ROWS, 2), dtype=np.uint32) * 2 + 1
 
@@ -68,9 +71,8 @@ def least_matches(n: int, threshold: float = THRESHOLD, tolerance: float = TOLER
     return n
 
 
-def similar(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Which pairs of the two lists of shingle sets reach the threshold, as a Boolean matrix."""
-    a, b = (np.stack([minhash(s) for s in side]) for side in (left, right))
+def similar(left: list[np.ndarray], right: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs of two lists of shingle sets, with their MinHash values, reach the threshold, as a Boolean matrix."""
     alive, matches = np.ones((len(a), len(b)), bool), np.zeros((len(a), len(b)), np.int32)
     for at in range(0, a.shape[1], 32):
         for k in range(at, at + 32):
@@ -99,34 +101,52 @@ def similar(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return alive
 
 
-def _compare(texts: pd.DataFrame) -> list[tuple[int, int, int, int]]:
-    """(text, connected text, linked texts, linked documents) for one group's one or two blocks."""
-    texts = texts.sort_values("node", kind="stable")
-    sets = [np.frombuffer(s, np.uint64) for s in texts["shingles"]]
-    block, one, two = texts["block"].to_numpy(), texts["one"].iloc[0], texts["two"].iloc[0]
-    sides = [np.flatnonzero(block == one), np.flatnonzero(block == two)]
-    if not len(sides[0]) or not len(sides[1]):
-        return []
-    found = similar([sets[i] for i in sides[0]], [sets[j] for j in sides[1]])
-    nodes, copies = texts["node"].to_numpy(), texts["copies"].to_numpy()
-    linked = np.zeros((len(texts), len(texts)), bool)
-    linked[np.ix_(*sides)] = found
-    linked |= linked.T
-    np.fill_diagonal(linked, False)
-    root = np.arange(len(texts))
-    while True:  # the least connected text, by passing it on along the links
-        least = np.where(linked, root[None, :], len(texts)).min(axis=1)
-        new = np.minimum(root, least)
-        new = new[new]
-        if (new == root).all():
-            break
-        root = new
-    return [(int(nodes[i]), int(nodes[root[i]]), int(linked[i].sum()), int(copies[linked[i]].sum()))
-            for i in np.flatnonzero(linked.any(axis=1))]
+def merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """`root` (the least connected place, by place) after the places a[i] and b[i] were linked, too."""
+    while True:
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low < high
+        if not apart.any():
+            return root
+        target = np.arange(len(root))
+        np.minimum.at(target, high[apart], low[apart])
+        while (target[target] != target).any():
+            target = target[target]
+        root = target[root]
+
+
+def _compare(nodes: np.ndarray, copies: np.ndarray, sets: list[np.ndarray], one: np.ndarray,
+             two: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, connected text, linked texts, linked documents) for the blocks at places `one` and `two`.
+
+    Texts are in order of their nodes. The places are the same if a block is compared with itself.
+    """
+    marks, same = np.stack([minhash(s) for s in sets]), one is two
+    texts, documents = np.zeros((2, len(nodes)), np.int64)
+    root = np.arange(len(nodes))
+    for i in range(0, len(one), TILE):
+        rows = one[i:i + TILE]
+        for j in range(i if same else 0, len(two), TILE):
+            columns = two[j:j + TILE]
+            found = similar([sets[k] for k in rows], [sets[k] for k in columns], marks[rows], marks[columns])
+            if same and i == j:
+                np.fill_diagonal(found, False)
+            else:
+                texts[columns] += found.sum(axis=0)
+                documents[columns] += copies[rows] @ found
+            texts[rows] += found.sum(axis=1)
+            documents[rows] += found @ copies[columns]
+            a, b = np.nonzero(found)
+            root = merge(root, rows[a], columns[b])
+    linked = texts > 0
+    return nodes[linked], nodes[root[linked]], texts[linked], documents[linked]
 
 
 def signatures(documents: DataFrame, text: str, key: str) -> DataFrame:
-    """(id, set_a, set_b, bands): 128 bits that name the shingle set, and its band hashes; texts without words have none."""
+    """(id, set_a, set_b, bands, shingles): 128 bits that name the shingle set, its band hashes and its size.
+
+    Texts without words have no name and no bands.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odd = np.random.default_rng(5).integers(1, 1 << 62, size=BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -142,17 +162,18 @@ def signatures(documents: DataFrame, text: str, key: str) -> DataFrame:
                 lists = [b if f else None for b, f in zip(bands.view(np.int64), full)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), pa.array(names[0], pa.int64()), pa.array(names[1], pa.int64()),
-                     pa.array(lists, pa.list_(pa.int64()))], ["id", "set_a", "set_b", "bands"])
+                     pa.array(lists, pa.list_(pa.int64())), pa.array([len(s) for s in sets], pa.int64())],
+                    ["id", "set_a", "set_b", "bands", "shingles"])
 
     return (documents.select(F.col(key).cast("long").alias("id"), F.lower(text).alias("text"))
-            .mapInArrow(run, "id long, set_a long, set_b long, bands array<long>"))
+            .mapInArrow(run, "id long, set_a long, set_b long, bands array<long>, shingles long"))
 
 
 def compare_groups(documents: DataFrame, members: DataFrame, text: str, key: str) -> DataFrame:
-    """Links of the texts of `members` (node, copies, group, size), as (node, other, texts, documents)."""
-    small = members.where(F.col("size") <= BLOCK).count()
-    packs = max(1, math.ceil(small / BLOCK))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    """Links of the texts of `members` (node, copies, group, bytes of the group), as (node, other, texts, documents)."""
+    blocks = F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int")
+    small = members.where(blocks == 1).select("group", "bytes").distinct().agg(F.sum("bytes")).first()[0]
+    packs = math.ceil((small or 1) / BLOCK_BYTES)
     placed = (members.withColumn("blocks", blocks)
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("pack", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(packs)))
@@ -173,12 +194,21 @@ def compare_groups(documents: DataFrame, members: DataFrame, text: str, key: str
               .join(members.select("node"), "node", "left_semi").dropDuplicates(["node"])
               .mapInArrow(sets, "node long, shingles binary"))
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [link for _, texts in rows.groupby("group", sort=False) for link in _compare(texts)]
-        return pd.DataFrame(found, columns=["node", "other", "texts", "documents"])
+    def compare(texts: pa.Table) -> pa.Table:
+        group, node, copies, block, one, two = (texts[c].to_numpy() for c in ("group", "node", "copies", "block", "one", "two"))
+        held = [np.frombuffer(s.as_buffer(), np.uint64) for s in texts["shingles"]]
+        order = np.lexsort((node, group))
+        found = []
+        for at in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            left = np.flatnonzero(block[at] == one[at])
+            right = left if one[at[0]] == two[at[0]] else np.flatnonzero(block[at] == two[at])
+            if len(left) and len(right):
+                found.append(_compare(node[at], copies[at], [held[i] for i in at], left, right))
+        columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 4
+        return pa.table(dict(zip(("node", "other", "texts", "documents"), columns)))
 
     return (chosen.join(placed, "node").groupBy("pack", "blocks", "one", "two")
-            .applyInPandas(compare, "node long, other long, texts long, documents long"))
+            .applyInArrow(compare, "node long, other long, texts long, documents long"))
 
 
 def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -194,15 +224,17 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     signed = materialize(signatures(documents, text, key), "signatures")
     texts = materialize(
         signed.where("id IS NOT NULL AND set_a IS NOT NULL").groupBy("set_a", "set_b")
-        .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")), "texts")
+        .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.any_value("bands").alias("bands"),
+             F.any_value("shingles").alias("shingles")), "texts")
     bands = texts.select("node", F.posexplode("bands").alias("band", "value"))
     first = bands.groupBy("band", "value").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
     shared = (bands.join(first, ["band", "value"]).where("node <> first")
               .select(F.col("node").alias("a"), F.col("first").alias("b")).distinct())
     groups = materialize(connected(materialize(shared, "shared-bands")), "candidates")
-    sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
-    members = materialize(groups.join(sizes, "root").join(texts.select("node", "copies"), "node")
-                          .select("node", "copies", F.col("root").alias("group"), "size"), "members")
+    weighed = groups.join(texts.select("node", "copies", (8 * F.col("shingles") + 4 * len(_FACTORS)).alias("bytes")), "node")
+    sizes = weighed.groupBy("root").agg(F.sum("bytes").alias("bytes"))
+    members = materialize(weighed.drop("bytes").join(sizes, "root")
+                          .select("node", "copies", F.col("root").alias("group"), "bytes"), "members")
     links = materialize(compare_groups(documents, members, text, key), "links")
     roots = connected(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
     counts = links.groupBy("node").agg(F.sum("texts").alias("texts"), F.sum("documents").alias("documents"))

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,30 +131,34 @@ def train(spark: SparkSession, documents: DataFrame, labels: DataFrame, text: st
     sample = (documents.select(F.col(key).alias("k"), F.col(text).alias("t"))
               .join(F.broadcast(chosen), "k").select("t", "toxic"))
 
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stems = Stems()
         for rows in batches:
-            yield pd.DataFrame({
-                "toxic": rows["toxic"], "stems": [list(stems.of(t or "")) for t in rows["t"]],
-                "patterns": [[bool(p.search(t or "")) for p in PATTERN_VOTERS.values()] for t in rows["t"]]})
+            texts = [t or "" for t in rows["t"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "toxic": rows["toxic"].cast(pa.int32()),
+                "stems": pa.array([list(stems.of(t)) for t in texts], pa.list_(pa.string())),
+                "patterns": pa.array([[bool(p.search(t)) for p in PATTERN_VOTERS.values()] for t in texts], pa.list_(pa.bool_()))})
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             toxic, every = Counter(), Counter()
-            for stems, is_toxic in zip(rows["stems"], rows["toxic"]):
+            for stems, is_toxic in zip(rows["stems"].to_pylist(), rows["toxic"].to_pylist()):
                 every.update(stems)
                 if is_toxic:
                     toxic.update(stems)
-            yield pd.DataFrame({"stem": list(every), "n": list(every.values()), "n_toxic": [toxic[s] for s in every]})
+            yield pa.RecordBatch.from_pydict({
+                "stem": pa.array(list(every), pa.string()), "n": pa.array(list(every.values()), pa.int64()),
+                "n_toxic": pa.array([toxic[s] for s in every], pa.int64())})
 
-    found = materialize(sample.mapInPandas(features, "toxic int, stems array<string>, patterns array<boolean>"),
+    found = materialize(sample.mapInArrow(features, "toxic int, stems array<string>, patterns array<boolean>"),
                         "labelled-sample")
     n, n_toxic = found.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if n_toxic in (0, n):
         return ToxicityModel({}, 30.0 if n_toxic else -30.0)
     prior = n_toxic / n
     # Stems that speak for a toxic text, most telling first: by how many more toxic texts hold them than chance gives.
-    telling = (found.mapInPandas(count, "stem string, n long, n_toxic long")
+    telling = (found.mapInArrow(count, "stem string, n long, n_toxic long")
                .groupBy("stem").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
                .where((F.col("n_toxic") >= MIN_TEXTS) & (F.col("n_toxic") > 3 * prior * F.col("n")))
                .orderBy(F.desc(F.col("n_toxic") * F.log(F.col("n_toxic") / (F.col("n") * prior))), "stem")
@@ -162,12 +166,12 @@ def train(spark: SparkSession, documents: DataFrame, labels: DataFrame, text: st
     index = {s: i for i, s in enumerate(telling["stem"])}
     lexicon = np.flatnonzero(telling["n_toxic"] >= 0.8 * telling["n"])[:LEXICON_VOTERS]
 
-    def chosen_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def chosen_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            yield pd.DataFrame({"at": [sorted(index[s] for s in stems if s in index) for stems in rows["stems"]],
-                                "patterns": rows["patterns"]})
+            at = [sorted(index[s] for s in stems if s in index) for stems in rows["stems"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({"at": pa.array(at, pa.list_(pa.int32())), "patterns": rows["patterns"]})
 
-    rows = found.mapInPandas(chosen_stems, "at array<int>, patterns array<boolean>").toArrow().to_pandas()
+    rows = found.mapInArrow(chosen_stems, "at array<int>, patterns array<boolean>").toArrow().to_pandas()
     present = np.zeros((len(rows), len(index)), bool)
     for i, at in enumerate(rows["at"]):
         present[i, at] = True
@@ -181,13 +185,14 @@ def train(spark: SparkSession, documents: DataFrame, labels: DataFrame, text: st
 def score(documents: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity") -> DataFrame:
     """`documents` with `name`, 0 to 1, added, row by row; null and empty texts score as texts without any stem."""
 
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         stems = Stems(model.weights)
         for texts in batches:
-            odds = [model.intercept + sum(model.weights[s] for s in stems.of(t or "")) for t in texts]
-            yield pd.Series(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+            odds = [model.intercept + sum(model.weights[s] for s in stems.of(t or "")) for t in texts.to_pylist()]
+            yield pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
-    return documents.withColumn(name, F.pandas_udf(scored, "double")(F.col(text)))
+    return documents.withColumn(name, scored(F.col(text)))
 
 
 def held_out(key: str = "doc_id") -> F.Column:
