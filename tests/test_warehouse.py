@@ -29,6 +29,8 @@ def test_load_creates_tables_then_skips(spark, small_dir, scratch):
     assert before["fact_matches"] and first.inserted["fact_matches"] == len(before["fact_matches"])
     second = warehouse.load_warehouse(spark, p, root)
     assert second.skipped and _snapshot(wh) == before
+    # A load that is skipped does not even open the feed.
+    assert warehouse.load_warehouse(spark, MatchPipeline.from_dir(spark, os.path.join(scratch, "no-feed")), root).skipped
     # Appending the same feed again adds and changes nothing.
     third = warehouse.load_warehouse(spark, p, root, append=True)
     assert not third.skipped and _snapshot(wh) == before

@@ -267,12 +267,14 @@ def stored_from_tables(wh: Warehouse) -> DataFrame:
 
     match_id follows source order, so it stands in for the source position.
     """
-    teams = wh.table("dim_team")
+    with ThreadPoolExecutor(len(TABLES)) as pool:
+        tables = dict(zip(TABLES, pool.map(wh.table, TABLES)))
+    teams = tables["dim_team"]
     home = teams.select(F.col("team_key").alias("home_team_key"), F.col("team_name").alias("home_team"))
     away = teams.select(F.col("team_key").alias("away_team_key"), F.col("team_name").alias("away_team"))
-    divisions = wh.table("dim_division").select("division_key", "division_name")
-    dates = wh.table("dim_date").select("date_key", F.col("full_date").alias("match_date"))
-    fact = wh.table("fact_matches")
+    divisions = tables["dim_division"].select("division_key", "division_name")
+    dates = tables["dim_date"].select("date_key", F.col("full_date").alias("match_date"))
+    fact = tables["fact_matches"]
     named = (fact.join(dates, "date_key").join(divisions, "division_key")
              .join(home, "home_team_key").join(away, "away_team_key"))
     return named.select(*STORED_COLUMNS, F.col("match_id").alias("src_pos"))

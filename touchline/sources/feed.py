@@ -9,6 +9,7 @@ ordered windows sort on a single column.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,11 +80,29 @@ class FeedTables:
     feed_files: DataFrame
     league_register: DataFrame
 
-    @classmethod
-    def from_dir(cls, spark: SparkSession, base_dir: str, with_row_uid: bool = False) -> "FeedTables":
-        return cls(read_match_feed(spark, base_dir, with_row_uid),
-                   read_table(spark, base_dir, "feed_files"),
-                   read_table(spark, base_dir, "league_register"))
+    @staticmethod
+    def from_dir(spark: SparkSession, base_dir: str, with_row_uid: bool = False) -> "FeedTables":
+        return FeedFolder(spark, base_dir, with_row_uid)
 
     def ranked_files(self) -> DataFrame:
         return rank_files(self.feed_files)
+
+
+class FeedFolder(FeedTables):
+    """The tables of a folder, each opened on first use, so a load that is skipped never touches the feed."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, with_row_uid: bool = False):
+        self._source = spark, base_dir
+        self._with_row_uid = with_row_uid
+
+    @cached_property
+    def match_feed(self) -> DataFrame:
+        return read_match_feed(*self._source, self._with_row_uid)
+
+    @cached_property
+    def feed_files(self) -> DataFrame:
+        return read_table(*self._source, "feed_files")
+
+    @cached_property
+    def league_register(self) -> DataFrame:
+        return read_table(*self._source, "league_register")
