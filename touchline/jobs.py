@@ -18,11 +18,11 @@ from touchline.operators import (aliases, approx, audits, chains, cleaning, cons
                                  revisions, shifts, strength, timeline, title_race, views)
 from touchline.operators.cleaning import MANDATORY_COLUMNS
 from touchline.operators.matches import STORED_COLUMNS, TEAM_MATCH_COLUMNS
-from touchline.plans import amendments, incremental, stored_views, warehouse, withdrawal
+from touchline.plans import amendments, bucketed, incremental, stored_views, warehouse, withdrawal
 from touchline.plans.pipeline import MatchPipeline
 from touchline.sources import csv_upload
-from touchline.session import materialize
-from touchline.sources.feed import (FEED_COLUMNS, LINE_ID, FeedTables, read_match_feed, read_table)
+from touchline.session import materialize, shuffle_partitions
+from touchline.sources.feed import (FEED_COLUMNS, LINE_ID, MATCH_KEY, FeedTables, read_match_feed, read_table)
 
 log = logging.getLogger(__name__)
 
@@ -558,6 +558,17 @@ def append_if_absent(spark: SparkSession, base_dir: str) -> DataFrame:
                     "ft_result", "feed_id", "line_no", "appended"))
 
 
+def bucketed_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the matches of the files up to 2019 in buckets, append the whole feed; return all matches and which were added."""
+    columns = ["match_id", *MATCH_KEY, "division_name", "season", "ft_home_goals", "ft_away_goals", "ft_result"]
+    wh, (early, _) = _load_in_two_parts(spark, base_dir, "bucketed-fact")
+    table = wh.root.rsplit("/", 1)[-1].replace("-", "_")
+    bucketed.create_bucketed(early.stored.select(*columns, F.lit(False).alias("appended")), table, wh.root,
+                             shuffle_partitions(spark))
+    bucketed.append_bucketed(_pipeline(spark, base_dir).stored.select(*columns, F.lit(True).alias("appended")), table)
+    return spark.table(table)
+
+
 def incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the feed file by file into a new warehouse; return the stored lines."""
     p = _pipeline(spark, base_dir)
