@@ -42,3 +42,7 @@ def test_single_partition_exchanges_carry_only_small_aggregates(spark, small_dir
             below = " ".join(lines[i + 1:i + 3])
             # Per-bucket counts, or first appearances per division code (a fixed, small set).
             assert "HashAggregate(keys=[__bucket" in below or "HashAggregate(keys=[division_name" in below, below
+
+
+def test_shortened_names_are_never_sent_to_every_task(spark, small_dir):
+    assert "BroadcastHashJoin" not in _plan(jobs.team_alias_candidates(spark, small_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.matches import one_side
-from touchline.session import materialize
+from touchline.session import materialize, shuffle_partitions
 
 MAX_EDITS = 2
 
@@ -23,14 +23,16 @@ def team_alias_candidates(team_rows: DataFrame) -> DataFrame:
     Two such names become equal when at most two characters are left out of each. So every
     name is joined on hashes of its shortened forms, which names of different teams hardly
     ever share, however common their words are; the exact distance is taken of the pairs
-    that met.
+    that met. A name has over a hundred forms, which Spark's estimate of the table's size
+    leaves out, so the join is told to sort both sides rather than send one to every task.
     """
     names = materialize(one_side(team_rows).groupBy("team_name").agg(F.count(F.lit(1)).alias("matches")), "team-names")
     lower = F.lower("team_name")
     forms = F.flatten(F.transform(shortened(lower), lambda once: F.transform(shortened(once), lambda x: F.xxhash64(x))))
-    keyed = names.select("team_name", "matches", F.explode(F.array_distinct(forms)).alias("form"))
+    spread = names.repartition(shuffle_partitions(names.sparkSession), "team_name")
+    keyed = spread.select("team_name", "matches", F.explode(F.array_distinct(forms)).alias("form"))
     a, b = (keyed.select("form", F.col("team_name").alias(f"name_{x}"), F.col("matches").alias(f"matches_{x}"))
             for x in "ab")
-    pairs = a.join(b, "form").where("name_a < name_b").drop("form").distinct()
+    pairs = a.join(b.hint("merge"), "form").where("name_a < name_b")
     return (pairs.withColumn("edits", F.levenshtein(F.lower("name_a"), F.lower("name_b"), MAX_EDITS))
-            .where("edits >= 0").select("name_a", "name_b", "edits", "matches_a", "matches_b"))
+            .where("edits >= 0").select("name_a", "name_b", "edits", "matches_a", "matches_b").distinct())
