@@ -46,3 +46,9 @@ def test_single_partition_exchanges_carry_only_small_aggregates(spark, small_dir
 
 def test_shortened_names_are_never_sent_to_every_task(spark, small_dir):
     assert "BroadcastHashJoin" not in _plan(jobs.team_alias_candidates(spark, small_dir))
+
+
+def test_next_rating_moves_the_matches_once_and_scans_them_once(spark, small_dir):
+    plan = _plan(jobs.rating_change_per_match(spark, small_dir))
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert len(moved) <= 3 and "unboundedfollowing" not in plan.lower()
