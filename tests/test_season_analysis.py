@@ -52,6 +52,18 @@ def test_ratings_equal_plain_solver(spark, monkeypatch, largest_in_one_task):
             assert got[division, team].matches == sum(team in m[:2] for m in matches)
 
 
+def test_league_of_many_teams_is_solved_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(strength, "solve_together", None)
+    # In a ring of 2,500 teams every even one beats the next, and every odd one draws with the next.
+    ring = spark.range(2500).selectExpr("'2020' AS season", "'EN1' AS division_name", "string(id) AS home_team",
+                                        "string((id + 1) % 2500) AS away_team", "if(id % 2 = 0, 'H', 'D') AS ft_result")
+    got = {int(r.team_name): r.rating - 1500 for r in strength.season_strength_ratings(ring).collect()}
+    assert len(got) == 2500
+    for team, ahead in got.items():
+        ahead = -ahead if team % 2 else ahead
+        assert abs(2 / (1 + 10 ** (-2 * ahead / 400)) + 2 / (1 + 10 ** (-ahead / 400)) - 2.5) < 0.002
+
+
 def test_chains_equal_breadth_first_search(spark):
     rows, stored = season(spark, 2, teams=10, matches=24)
     standings = league.season_standings(team_matches(stored))
