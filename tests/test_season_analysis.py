@@ -5,6 +5,7 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.rows import stored_rows
@@ -143,3 +144,23 @@ def test_title_odds_equal_every_way_to_finish(spark):
     assert len(got) == 7
     again = title_race.title_odds(stored.repartition(5)).collect()
     assert {(r.division_name, r.team_name): r for r in again} == got
+
+
+def test_home_matches_of_a_team_are_simulated_together(monkeypatch):
+    calls, make = [], np.random.default_rng
+
+    class Counted:
+        def __init__(self, seed):
+            self.random_numbers = make(seed)
+
+        def __getattr__(self, name):
+            calls.append(name)
+            return getattr(self.random_numbers, name)
+
+    monkeypatch.setattr(np.random, "default_rng", Counted)
+    names = [f"T{i:02}" for i in range(20)]
+    teams = pd.DataFrame({"season": "2020", "division_name": "EN1", "team_name": names, "rating": 1500.0, "draw": 0.25, "points": 0})
+    fixtures = pd.DataFrame([(h, a, 1) for h in names for a in names if h != a], columns=["home_team", "away_team", "n"])
+    odds = title_race.simulated_odds(teams, fixtures, 1)
+    assert abs(odds.sum() - 1) < 1e-6 and abs(odds - 0.05).max() < 0.02
+    assert len(calls) <= len(names) * title_race.SIMULATIONS // title_race.BLOCK
