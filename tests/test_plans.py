@@ -3,6 +3,8 @@
 import pytest
 
 from touchline import jobs
+from touchline.operators.matches import stored_matches
+from touchline.plans.pipeline import MatchPipeline
 
 
 def _plan(df) -> str:
@@ -27,6 +29,18 @@ def test_dedup_is_a_group_limit_on_both_sides_of_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
 
 
+def test_first_lines_of_written_rows_are_kept_without_moving_whole_rows(spark, small_dir):
+    staged = MatchPipeline.from_dir(spark, small_dir, "2025-12-31").staged()
+    plan = _plan(stored_matches(staged.clean, staged.tables.league_register))
+    assert "WindowGroupLimit" not in plan and "Sort [match_date" not in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["team_matches"])
+def test_jobs_on_all_matches_never_sort_whole_lines(spark, small_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    assert "WindowGroupLimit" not in plan and "Sort [match_date" not in plan
+
+
 def test_scan_reads_only_needed_columns(spark, small_dir):
     df = jobs.team_goal_difference(spark, small_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
