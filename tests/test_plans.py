@@ -35,7 +35,7 @@ def test_first_lines_of_written_rows_are_kept_without_moving_whole_rows(spark, s
     assert "WindowGroupLimit" not in plan and "Sort [match_date" not in plan and "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("name", ["team_matches"])
+@pytest.mark.parametrize("name", ["team_matches", "team_profile"])
 def test_jobs_on_all_matches_never_sort_whole_lines(spark, small_dir, name):
     plan = _plan(getattr(jobs, name)(spark, small_dir))
     assert "WindowGroupLimit" not in plan and "Sort [match_date" not in plan
