@@ -39,6 +39,12 @@ def test_load_creates_tables_then_skips(spark, small_dir, scratch):
     assert third.metrics["funnel"][0][1] == spark.read.parquet(f"{small_dir}/match_feed.parquet").count()
 
 
+def test_join_with_a_missing_table_moves_nothing(spark, scratch):
+    missing = warehouse.Warehouse(spark, os.path.join(scratch, "wh")).table("dim_team")
+    rest = spark.range(9).join(missing, F.col("id") == F.col("team_key"), "left_anti")
+    assert "Join" not in rest._jdf.queryExecution().optimizedPlan().toString() and rest.count() == 9
+
+
 def test_partial_table_set_is_refused(spark, small_dir, scratch):
     root = os.path.join(scratch, "wh")
     spark.createDataFrame([], warehouse.SCHEMAS["dim_team"]).write.parquet(os.path.join(root, "dim_team"))

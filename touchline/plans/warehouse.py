@@ -27,7 +27,7 @@ from touchline.functions.ordering import dense_number
 from touchline.operators import cleaning, dimensions, views
 from touchline.operators.dimensions import MAX_DIVISION_NAME, MAX_TEAM_NAME, RATING_LIMIT
 from touchline.operators.matches import (STORED_COLUMNS, STORED_MATCHES_CTES, stored_matches, team_matches,
-                                         with_season_style)
+                                         with_row_id, with_season_style)
 from touchline.plans.pipeline import MatchPipeline
 from touchline.session import hadoop_path, materialize, temporary_stages, work_dir
 from touchline.sources.feed import MEASURE_COLUMNS, RATING_COLUMNS
@@ -118,7 +118,8 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """The stored table without withdrawn rows; no rows if it does not exist yet."""
         if not self.exists(name):
-            return self.spark.createDataFrame([], SCHEMAS[name])
+            # The limit tells Spark that it is empty, else a join with it would shuffle the other side.
+            return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         if name == "fact_matches" and self.exists(WITHDRAWN):
             gone = self.spark.read.schema("match_id bigint").parquet(self.path(WITHDRAWN))
@@ -208,7 +209,7 @@ def _load(spark: SparkSession, pipeline: MatchPipeline, wh: Warehouse, append: b
         feed = feed.join(spark.read.schema("feed_id bigint").parquet(wh.path(WITHDRAWN_FILES)), "feed_id", "left_anti")
     observed, observation = cleaning.clean_with_metrics(feed, pipeline.as_of, pipeline.repairs)
     with _stage("clean rows"):
-        clean = materialize(observed, "clean")
+        clean = materialize(with_row_id(observed), "clean")
     metrics = cleaning.metrics_report(observation.get)
     limits = check_limits(clean)
     if any(limits.values()):
