@@ -41,7 +41,7 @@ def test_jobs_on_all_matches_never_sort_whole_lines(spark, small_dir, name):
     assert "WindowGroupLimit" not in plan and "Sort [match_date" not in plan
 
 
-@pytest.mark.parametrize("name", ["team_win_streaks", "conflicting_duplicates"])
+@pytest.mark.parametrize("name", ["team_win_streaks", "conflicting_duplicates", "result_model"])
 def test_jobs_that_use_rows_several_times_write_them_once(spark, small_dir, name):
     assert "match_feed" not in _plan(getattr(jobs, name)(spark, small_dir))
 
